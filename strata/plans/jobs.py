@@ -284,8 +284,9 @@ def silver_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
 def silver_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rejected lines with their reason, stored per batch year and read back."""
     out = new_run_dir(spark, "quarantine")
-    write_partitioned(silver_rejects(raw_lines(spark, sf_dir)), out)
-    return read_layer(spark, out)
+    rejects = silver_rejects(raw_lines(spark, sf_dir))
+    write_partitioned(rejects, out)
+    return read_layer(spark, out).select(*rejects.columns)
 
 
 def silver_stored(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -507,7 +508,8 @@ def reprocess_late_year(spark: SparkSession, sf_dir: str, year: int = 2023) -> D
     """Refresh all years as of the replay cutoff, then rerun one year from all its lines."""
     base = new_run_dir(spark, "layers")
     layered_refresh(spark, RawInput.in_folder(sf_dir, REPLAY_CUTOFF), base)
-    return reprocess_year(spark, _raw_input(sf_dir), base, year).silver
+    silver = reprocess_year(spark, _raw_input(sf_dir), base, year).silver
+    return silver.select(*[c for c in silver.columns if c not in M.AUDIT_COLUMNS])
 
 
 def quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
