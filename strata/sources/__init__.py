@@ -1,5 +1,6 @@
 """Readers for delivered raw data and writers/readers for the stored layers."""
 
+from strata.sources.csv import read_csv_deliveries, with_line_numbers
 from strata.sources.layers import (
     read_layer,
     read_table,
@@ -20,6 +21,7 @@ from strata.sources.raw import (
 __all__ = [
     "attach_batch_year",
     "check_columns",
+    "read_csv_deliveries",
     "read_deliveries",
     "read_layer",
     "read_layout",
@@ -29,5 +31,6 @@ __all__ = [
     "stack_layouts",
     "stacked_raw",
     "write_partitioned",
+    "with_line_numbers",
     "write_table",
 ]
