@@ -33,12 +33,27 @@ def to_double(c) -> Column:
     return F.when(trimmed.rlike(NUMERIC_TEXT_PATTERN), trimmed.try_cast("double"))
 
 
+def whole_long(d) -> Column:
+    """A double holding a finite whole number that fits 64 bits, as a long; else NULL."""
+    d = _col(d)
+    whole = (F.rint(d) == d) & (d >= F.lit(-_TWO_POW_63)) & (d < F.lit(_TWO_POW_63))
+    return F.when(whole, d.cast("long"))
+
+
 def to_whole_long(c) -> Column:
     """Numeric text holding a finite whole number that fits 64 bits, as a long.
 
     '1.0' gives 1 and '2022.0' gives 2022; '1.5', junk and out-of-range
     values give NULL.
     """
-    d = to_double(c)
-    whole = (F.rint(d) == d) & (d >= F.lit(-_TWO_POW_63)) & (d < F.lit(_TWO_POW_63))
-    return F.when(whole, d.cast("long"))
+    return whole_long(to_double(c))
+
+
+def text_equals_number(c, value: float) -> Column:
+    """True when the text is numeric and its value equals ``value``; never NULL.
+
+    For a whole ``value`` this is the same as ``to_whole_long(c) == value``
+    with a much smaller expression.
+    """
+    trimmed = F.trim(_col(c))
+    return F.coalesce(F.when(trimmed.rlike(NUMERIC_TEXT_PATTERN), trimmed.try_cast("double") == F.lit(float(value))), F.lit(False))

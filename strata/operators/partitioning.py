@@ -1,0 +1,20 @@
+"""Input parallelism guard."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def ensure_min_partitions(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster can run at once.
+
+    A delivery stored as one large row group (or one unsplittable file) is
+    read by a single task, which would then also parse and pre-sort every
+    line alone. Below ``minimum`` (default: the default parallelism) the rows
+    are redistributed round-robin; a scan of many files already has enough
+    splits and is returned unchanged, with no shuffle.
+    """
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

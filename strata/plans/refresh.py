@@ -25,7 +25,7 @@ from strata.operators.ingest import batch_fingerprint, ingestion_time
 from strata.plans.bronze import bronze_transform
 from strata.plans.gold import gold_income_scores, gold_school_gap, gold_yearly_gaps
 from strata.plans.quality import Thresholds, enforce, layer_checks
-from strata.plans.silver import enrich, is_valid, retention, silver_transform, type_raw
+from strata.plans.silver import enrich, raw_complete, raw_status_valid, retention, silver_transform, type_raw
 from strata.sources.layers import read_layer, read_table, write_partitioned, write_table
 from strata.sources.raw import read_raw_years
 
@@ -238,8 +238,8 @@ def merge_corrections(spark: SparkSession, silver_path: str, new_lines: DataFram
     years = [r[M.BATCH] for r in new_lines.select(M.BATCH).distinct().collect() if r[M.BATCH] is not None]
     if not years:
         return read_layer(spark, silver_path)
-    typed = type_raw(new_lines.where(F.col(M.BATCH).isin(years)))
-    incoming = enrich(keep_first(typed.where(is_valid()), [M.BATCH, M.ID], M.DELIVERY_ORDER, descending=True))
+    valid = type_raw(new_lines.where(F.col(M.BATCH).isin(years) & raw_complete() & raw_status_valid()))
+    incoming = enrich(keep_first(valid, [M.BATCH, M.ID], M.DELIVERY_ORDER, descending=True))
     stored = read_layer(spark, silver_path, years)
     both = stored.unionByName(incoming.select(*[c for c in stored.columns if c in incoming.columns]), allowMissingColumns=True)
     merged = keep_first(both, [M.BATCH, M.ID], M.DELIVERY_ORDER, descending=True).select(*stored.columns)

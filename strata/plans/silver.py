@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from strata import model as M
 from strata.functions.lookup import map_lookup, map_with_default
-from strata.functions.numeric import to_double, to_whole_long
+from strata.functions.numeric import is_numeric_text, text_equals_number, whole_long
 from strata.functions.rounding import round_half_even
 from strata.operators.reshape import replicate_rows
-from strata.operators.clean import all_not_null, coerce_double, coerce_integer, keep_first, rename_columns
+from strata.operators.clean import all_not_null, coerce_double, keep_first, rename_columns
 
 CODE_TO_BAND = {code: label for label, codes in M.INCOME_BANDS for code in codes}
 
@@ -38,9 +38,27 @@ def state_region(uf) -> Column:
 
 
 def type_raw(df: DataFrame) -> DataFrame:
-    """Rename the raw columns to Silver names and type scores and codes leniently."""
+    """Rename the raw columns to Silver names and type scores and codes leniently.
+
+    Codes are parsed to double in one projection and made whole numbers in
+    the next, so each parse is generated once rather than once per use.
+    """
     renamed = rename_columns(df, M.SILVER_NAMES)
-    return coerce_integer(coerce_double(renamed, M.SCORES), M.INTEGER_CODES)
+    as_double = coerce_double(renamed, M.SCORES + M.INTEGER_CODES)
+    return as_double.withColumns({c: whole_long(c) for c in M.INTEGER_CODES})
+
+
+def raw_complete() -> Column:
+    """All five raw score texts are numeric (each then parses to a non-null double)."""
+    cond = F.lit(True)
+    for c in M.RAW_SCORE_COLUMNS:
+        cond = cond & F.coalesce(is_numeric_text(c), F.lit(False))
+    return cond
+
+
+def raw_status_valid() -> Column:
+    """The raw essay status text is numeric and equals the valid status."""
+    return text_equals_number("TP_STATUS_REDACAO", M.VALID_ESSAY_STATUS)
 
 
 def is_valid(df_typed_cols=None) -> Column:
@@ -73,8 +91,10 @@ def silver_transform(stacked: DataFrame, keep: str = "first") -> DataFrame:
     ``keep='last'`` keeps the latest, which is what merging corrections means.
     Columns other than the eleven raw ones pass through unchanged.
     """
-    typed = type_raw(stacked)
-    valid = typed.where(is_valid())
+    # The validity rules are tested on the raw text, before typing: a numeric
+    # text always parses, so this keeps exactly the rows with complete typed
+    # scores and status 1, with far smaller generated code.
+    valid = type_raw(stacked.where(raw_complete() & raw_status_valid()))
     kept = keep_first(valid, [M.BATCH, M.ID], M.DELIVERY_ORDER, descending=(keep == "last"))
     return _silver_order(enrich(kept))
 
@@ -106,13 +126,8 @@ def silver_rejects(stacked: DataFrame) -> DataFrame:
     line_no) all verbatim copies but one are, counted by an aggregate.
     """
     raw_cols = M.RAW_COLUMNS + M.PROVENANCE_COLUMNS
-    scores = [to_double(c) for c in M.RAW_SCORE_COLUMNS]
-    complete = F.lit(True)
-    for s in scores:
-        complete = complete & s.isNotNull()
-    status_ok = to_whole_long("TP_STATUS_REDACAO") == F.lit(M.VALID_ESSAY_STATUS)
     base = stacked.select(*raw_cols, M.BATCH).withColumns(
-        {"_complete": complete, "_status_ok": F.coalesce(status_ok, F.lit(False))}
+        {"_complete": raw_complete(), "_status_ok": raw_status_valid()}
     )
     invalid = base.where(~(F.col("_complete") & F.col("_status_ok"))).select(
         *raw_cols,

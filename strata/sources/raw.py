@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from strata import model as M
 from strata.operators.joins import broadcast_if_bounded
+from strata.operators.partitioning import ensure_min_partitions
 
 
 def check_columns(available: Iterable[str], required: Iterable[str], what: str) -> None:
@@ -87,7 +88,7 @@ def stacked_raw(spark: SparkSession, raw_path: str, wide_path: str, deliveries_p
     base = read_layout(spark, raw_path, M.BASE_LAYOUT)
     wide = read_layout(spark, wide_path, M.WIDE_LAYOUT)
     deliveries = read_deliveries(spark, deliveries_path)
-    return attach_batch_year(stack_layouts(base, wide), deliveries)
+    return attach_batch_year(ensure_min_partitions(stack_layouts(base, wide)), deliveries)
 
 
 def read_raw_years(
@@ -106,9 +107,7 @@ def read_raw_years(
     years = [int(y) for y in years]
     deliveries = read_deliveries(spark, deliveries_path)
     listed = broadcast_if_bounded(file_years(deliveries).where(F.col(M.BATCH).isin(years)))
-    parts = []
-    for path, layout in ((raw_path, M.BASE_LAYOUT), (wide_path, M.WIDE_LAYOUT)):
-        frame = read_layout(spark, path, layout)
-        parts.append(frame.join(listed, on="source_file", how="inner").select(*frame.columns, M.BATCH))
-    stacked = stack_layouts(*parts)
+    frames = [read_layout(spark, raw_path, M.BASE_LAYOUT), read_layout(spark, wide_path, M.WIDE_LAYOUT)]
+    stacked = ensure_min_partitions(stack_layouts(*frames))
+    stacked = stacked.join(listed, on="source_file", how="inner").select(*stacked.columns, M.BATCH)
     return stacked.select(*M.STACKED_COLUMNS, M.BATCH)
