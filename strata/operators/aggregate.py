@@ -1,9 +1,11 @@
 """Aggregation operators.
 
-Means are taken over exact decimal sums whenever the values fit, so that a
-mean does not depend on how rows are split into partitions: a floating-point
-sum does, and a last-bit difference can flip a later rounding tie. Values that
-do not fit DECIMAL(18,6) fall back to the double sum.
+Means are taken over exact sums whenever the values allow, so that a mean
+does not depend on how rows are split into partitions: a floating-point sum
+does, and a last-bit difference can flip a later rounding tie. Each value is
+rounded to integer millionths (exact for data with up to six decimals) and
+the integers are summed as decimals; values too large for that fall back to
+the double sum.
 """
 
 from __future__ import annotations
@@ -14,28 +16,39 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-EXACT = T.DecimalType(18, 6)
+UNITS_PER_ONE = 1_000_000
+_UNIT_SUM = T.DecimalType(20, 0)
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _units(x: Column) -> Column:
+    """The value in integer millionths as a long; NULL when out of range."""
+    return F.rint(x * F.lit(float(UNITS_PER_ONE))).try_cast("long")
+
+
 def exact_mean(c) -> Column:
     """Aggregate mean of a double column that is reproducible across partitionings."""
     x = _col(c)
-    dec = x.try_cast(EXACT)
+    units = _units(x)
     n = F.count(x)
-    exact = F.when(F.count(dec) == n, F.try_sum(dec).cast("double"))
+    exact = F.when(
+        F.count(units) == n, F.try_sum(units.cast(_UNIT_SUM)).cast("double") / F.lit(float(UNITS_PER_ONE))
+    )
     return F.try_divide(F.coalesce(exact, F.sum(x)), n.cast("double"))
 
 
 def exact_mean_over(c, w: WindowSpec) -> Column:
     """Window mean with the same exact-sum rule (for the small report tables)."""
     x = _col(c)
-    dec = x.try_cast(EXACT)
+    units = _units(x)
     n = F.count(x).over(w)
-    exact = F.when(F.count(dec).over(w) == n, F.sum(dec).over(w).cast("double"))
+    exact = F.when(
+        F.count(units).over(w) == n,
+        F.sum(units.cast(_UNIT_SUM)).over(w).cast("double") / F.lit(float(UNITS_PER_ONE)),
+    )
     return F.try_divide(F.coalesce(exact, F.sum(x).over(w)), n.cast("double"))
 
 
