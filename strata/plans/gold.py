@@ -15,7 +15,7 @@ the conditional means replace per-group Python loops and a pivot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import model as M
@@ -85,11 +85,13 @@ def gold_income_scores_by_year(silver: DataFrame) -> DataFrame:
     return _income(silver.where(F.col(M.YEAR).isNotNull()), [M.YEAR])
 
 
-def _school(silver: DataFrame, keys: list[str]) -> DataFrame:
+def _school(silver: DataFrame, keys: list[str], with_count: bool = False) -> DataFrame:
     rows = silver.where(
         F.col(M.STATE).isNotNull() & F.col(M.REGION).isNotNull() & F.col(M.SCHOOL).isNotNull()
     )
-    aggs = []
+    for k in keys:
+        rows = rows.where(F.col(k).isNotNull())
+    aggs = [F.count(F.col(M.ID)).alias("qtd_participantes")] if with_count else []
     for label, name in SCHOOL_CELLS.items():
         is_type = F.col(M.SCHOOL) == F.lit(label)
         aggs += [
@@ -98,9 +100,12 @@ def _school(silver: DataFrame, keys: list[str]) -> DataFrame:
         ]
     g = rows.groupBy(*keys).agg(*aggs)
     cells = {name: round_half_even((F.col(f"_mt_{name}") + F.col(f"_rd_{name}")) / F.lit(2.0), 1) for name in SCHOOL_CELLS.values()}
-    g = g.select(*keys, *[cells[n].alias(n) for n in SCHOOL_CELLS.values()])
+    counted = ["qtd_participantes"] if with_count else []
+    g = g.select(*keys, *counted, *[cells[n].alias(n) for n in SCHOOL_CELLS.values()])
     gap = round_half_even(F.col("nota_media_privada") - F.col("nota_media_publica"), 1)
-    return g.select(*keys, "nota_media_nao_informado", "nota_media_privada", "nota_media_publica", gap.alias("gap_privada_publica"))
+    return g.select(
+        *keys, *counted, "nota_media_nao_informado", "nota_media_privada", "nota_media_publica", gap.alias("gap_privada_publica")
+    )
 
 
 def gold_school_gap(silver: DataFrame) -> DataFrame:
@@ -187,3 +192,33 @@ def regional_indicators(silver: DataFrame, school_gap: DataFrame) -> DataFrame:
     )
     joined = regional.join(state_mean, regional[M.REGION] == state_mean["_r"], "left")
     return joined.select(*[c for c in regional.columns], "gap_medio_estados").orderBy(M.REGION)
+
+
+def state_gap_trend(silver: DataFrame) -> DataFrame:
+    """Per state and exam year: the school gap, its change from the state's
+    previous year and since the state's first year (windows per state)."""
+    g = gold_school_gap_by_year(silver)
+    w = Window.partitionBy(M.STATE).orderBy(F.col(M.YEAR))
+    first = Window.partitionBy(M.STATE).orderBy(F.col(M.YEAR)).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    gap = F.col("gap_privada_publica")
+    return g.select(
+        M.STATE,
+        M.REGION,
+        M.YEAR,
+        gap,
+        (gap - F.lag(gap).over(w)).alias("variacao_vs_ano_anterior"),
+        (gap - F.first(gap, ignorenulls=False).over(first)).alias("variacao_desde_primeiro_ano"),
+    ).orderBy(M.STATE, M.YEAR)
+
+
+def city_school_gap(silver: DataFrame) -> DataFrame:
+    """Per exam city (known only for the wide layout): candidates, school-type
+    means and the private minus public gap, rounded as in the state table.
+
+    One city per state holds most candidates; the partial aggregation before
+    the shuffle reduces it to one row per task like any other city."""
+    return _school(silver, [M.STATE, M.REGION, "CO_MUNICIPIO_PROVA"], with_count=True).orderBy(
+        F.col("gap_privada_publica").desc_nulls_last(), M.STATE, "CO_MUNICIPIO_PROVA"
+    )

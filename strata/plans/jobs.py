@@ -392,6 +392,45 @@ def yearly_conditional_means(spark: SparkSession, sf_dir: str) -> DataFrame:
     return G.yearly_math_means(silver_rows(spark, sf_dir))
 
 
+def state_gap_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return G.state_gap_trend(silver_rows(spark, sf_dir))
+
+
+def city_school_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return G.city_school_gap(silver_rows(spark, sf_dir))
+
+
+DAY_ONE_SCORES = ["NU_NOTA_CH", "NU_NOTA_LC", "NU_NOTA_REDACAO"]
+DAY_TWO_SCORES = ["NU_NOTA_CN", "NU_NOTA_MT"]
+
+
+def absence_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per batch year: candidates (first line per registration number) by
+    which exam day left them without scores.
+
+    Day one covers humanities, languages and the essay; day two natural
+    sciences and mathematics. A day counts as missed when none of its
+    scores is numeric text. Explains most of what Silver drops.
+    """
+    first = keep_first(raw_lines(spark, sf_dir), [M.BATCH, "NU_INSCRICAO"], M.DELIVERY_ORDER)
+
+    def missed(cols):
+        cond = F.lit(True)
+        for c in cols:
+            cond = cond & ~F.coalesce(is_numeric_text(c), F.lit(False))
+        return cond
+
+    d1, d2 = missed(DAY_ONE_SCORES), missed(DAY_TWO_SCORES)
+    counts = first.groupBy(M.BATCH).agg(
+        F.count(F.lit(1)).alias("candidatos"),
+        F.sum(F.when(~d1 & ~d2, 1).otherwise(0)).cast("long").alias("presentes_dois_dias"),
+        F.sum(F.when(d1 & ~d2, 1).otherwise(0)).cast("long").alias("ausentes_dia1"),
+        F.sum(F.when(~d1 & d2, 1).otherwise(0)).cast("long").alias("ausentes_dia2"),
+        F.sum(F.when(d1 & d2, 1).otherwise(0)).cast("long").alias("ausentes_dois_dias"),
+    )
+    return counts.orderBy(F.col(M.BATCH).asc_nulls_last())
+
+
 def region_indicators(spark: SparkSession, sf_dir: str) -> DataFrame:
     s = silver_rows(spark, sf_dir)
     return G.regional_indicators(s, G.gold_school_gap(s))

@@ -504,3 +504,39 @@ SELECT uf, regiao, nota_media_publica, nota_media_privada, gap_privada_publica F
 # Every raw line cast to text.
 RAW_AS_TEXT = f"""SELECT {', '.join(M.RAW_COLUMNS)}, source_file, CAST(line_no AS VARCHAR) AS line_no,
        CAST(delivered_at AS VARCHAR) AS delivered_at FROM exam_raw"""
+
+# Per state and year: school gap, change from the previous year and since the first.
+STATE_GAP_TREND = f"""{_SILVER_WITH},
+{_school_cells('ano, uf, regiao', 'AND ano IS NOT NULL')},
+sy AS (SELECT ano, uf, regiao, {_GAP} AS gap_privada_publica FROM g)
+SELECT uf, regiao, ano, gap_privada_publica,
+       gap_privada_publica - lag(gap_privada_publica) OVER (PARTITION BY uf ORDER BY ano) AS variacao_vs_ano_anterior,
+       gap_privada_publica - first_value(gap_privada_publica) OVER (PARTITION BY uf ORDER BY ano
+         ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS variacao_desde_primeiro_ano
+FROM sy"""
+
+_CITY_CELLS = _school_cells("uf, regiao, CO_MUNICIPIO_PROVA", "AND CO_MUNICIPIO_PROVA IS NOT NULL").replace(
+    "SELECT uf, regiao, CO_MUNICIPIO_PROVA, ", "SELECT uf, regiao, CO_MUNICIPIO_PROVA, count(numero_inscricao) AS qtd_participantes, ", 1
+)
+
+# Per exam city: candidates, school-type means and the gap.
+CITY_SCHOOL_GAP = f"""{_SILVER_WITH},
+{_CITY_CELLS}
+SELECT uf, regiao, CO_MUNICIPIO_PROVA, qtd_participantes, nota_media_nao_informado, nota_media_privada,
+       nota_media_publica, {_GAP} AS gap_privada_publica FROM g"""
+
+
+def _missed(cols) -> str:
+    return "(" + " AND ".join(f"NOT coalesce(regexp_full_match(trim({c}, ' '), '{_NUM}'), false)" for c in cols) + ")"
+
+
+# Per batch year: candidates by the exam day that left them without scores.
+ABSENCE_BY_DAY = f"""WITH {_LINES},
+r AS (SELECT *, row_number() OVER (PARTITION BY batch_year, NU_INSCRICAO ORDER BY delivered_at, source_file, line_no) AS rn FROM lines),
+f AS (SELECT batch_year, {_missed(['NU_NOTA_CH', 'NU_NOTA_LC', 'NU_NOTA_REDACAO'])} AS d1, {_missed(['NU_NOTA_CN', 'NU_NOTA_MT'])} AS d2 FROM r WHERE rn = 1)
+SELECT batch_year, count(*) AS candidatos,
+       CAST(sum(CASE WHEN NOT d1 AND NOT d2 THEN 1 ELSE 0 END) AS BIGINT) AS presentes_dois_dias,
+       CAST(sum(CASE WHEN d1 AND NOT d2 THEN 1 ELSE 0 END) AS BIGINT) AS ausentes_dia1,
+       CAST(sum(CASE WHEN NOT d1 AND d2 THEN 1 ELSE 0 END) AS BIGINT) AS ausentes_dia2,
+       CAST(sum(CASE WHEN d1 AND d2 THEN 1 ELSE 0 END) AS BIGINT) AS ausentes_dois_dias
+FROM f GROUP BY batch_year"""

@@ -63,6 +63,9 @@ CASES = [
     (jobs.region_mean_gap, S.REGION_MEAN_GAP),
     (jobs.state_gap_deviation, S.STATE_GAP_DEVIATION),
     (jobs.band_shares, S.BAND_SHARES),
+    (jobs.state_gap_trend, S.STATE_GAP_TREND),
+    (jobs.city_school_gap, S.CITY_SCHOOL_GAP),
+    (jobs.absence_by_day, S.ABSENCE_BY_DAY),
 ]
 
 
