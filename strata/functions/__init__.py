@@ -1,6 +1,6 @@
 """Column expressions built from Spark's native functions (no Python UDFs)."""
 
-from strata.functions.digest import row_digest, digest_to_decimal
+from strata.functions.digest import digest_limbs, row_digest, row_encoding
 from strata.functions.lookup import category_ordinal, map_lookup, map_with_default
 from strata.functions.numeric import NUMERIC_TEXT_PATTERN, is_numeric_text, to_double, to_whole_long
 from strata.functions.rounding import round_half_away, round_half_even
@@ -9,7 +9,7 @@ from strata.functions.rowwise import mean_of, non_null_count, row_mean
 __all__ = [
     "NUMERIC_TEXT_PATTERN",
     "category_ordinal",
-    "digest_to_decimal",
+    "digest_limbs",
     "is_numeric_text",
     "map_lookup",
     "map_with_default",
@@ -18,6 +18,7 @@ __all__ = [
     "round_half_away",
     "round_half_even",
     "row_digest",
+    "row_encoding",
     "row_mean",
     "to_double",
     "to_whole_long",

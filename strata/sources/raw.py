@@ -26,26 +26,36 @@ def check_columns(available: Iterable[str], required: Iterable[str], what: str)
         raise ValueError(f"{what} lacks required column(s): {', '.join(missing)}")
 
 
-def read_layout(spark: SparkSession, path: str, layout: T.StructType, required=None) -> DataFrame:
-    """Read one Parquet raw table with its declared layout.
+def conform(df: DataFrame, layout: T.StructType, what: str, required=None) -> DataFrame:
+    """Check required columns, then give every declared column its declared type.
 
-    The file footer is consulted only to check the required columns; the rows
-    are then read with the declared schema, so no type is inferred.
+    Columns keep the table's own order; declared columns the table lacks come
+    last as NULL; undeclared columns are dropped.
     """
     required = list(required) if required is not None else M.RAW_COLUMNS + M.PROVENANCE_COLUMNS
-    footer = spark.read.parquet(path).schema.fieldNames()
-    check_columns(footer, required, path)
-    # Declared types, in the table's own column order; declared columns the
-    # table lacks come last and read as NULL.
+    check_columns(df.columns, required, what)
     by_name = {f.name: f for f in layout.fields}
-    ordered = [by_name[c] for c in footer if c in by_name] + [f for f in layout.fields if f.name not in footer]
-    return spark.read.schema(T.StructType(ordered)).parquet(path)
+    ordered = [c for c in df.columns if c in by_name] + [f.name for f in layout.fields if f.name not in df.columns]
+    return df.select(
+        *[
+            (F.col(c) if c in df.columns else F.lit(None)).cast(by_name[c].dataType).alias(c)
+            for c in ordered
+        ]
+    )
+
+
+def read_layout(spark: SparkSession, path: str, layout: T.StructType, required=None) -> DataFrame:
+    """Read one Parquet raw table and conform it to its declared layout.
+
+    Parquet stores its own column types; the dataset is listed once, the
+    required columns are checked from the footer schema before any row is
+    read, and each column is cast to its declared type (a no-op for text).
+    """
+    return conform(spark.read.parquet(path), layout, path, required)
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    footer = spark.read.parquet(path).schema
-    check_columns(footer.fieldNames(), M.DELIVERIES_SCHEMA.fieldNames(), path)
-    return spark.read.schema(M.DELIVERIES_SCHEMA).parquet(path)
+    return conform(spark.read.parquet(path), M.DELIVERIES_SCHEMA, path, M.DELIVERIES_SCHEMA.fieldNames())
 
 
 def stack_layouts(*frames: DataFrame) -> DataFrame:
