@@ -156,3 +156,37 @@ def test_read_layout_keeps_table_order(spark, small):
     wide = read_layout(spark, f"{small}/exam_raw_wide.parquet", M.WIDE_LAYOUT)
     assert wide.columns[:3] == ["NU_INSCRICAO", "NU_ANO", "CO_MUNICIPIO_PROVA"]
     assert dict(wide.dtypes)["line_no"] == "bigint"
+
+
+def test_merge_does_not_depend_on_cutoff(spark, small, scratch):
+    from strata.plans.refresh import merge_corrections
+    from strata.plans.silver import silver_transform
+
+    lines = jobs.raw_lines(spark, small)
+    results = []
+    for i, cutoff in enumerate(["2023-01-01", "2023-06-01", "2024-02-01"]):
+        path = f"{scratch}/silver{i}"
+        t = F.lit(cutoff).cast("timestamp_ntz")
+        write_partitioned(silver_transform(lines.where(F.col("delivered_at") < t), keep="last"), path)
+        merged = merge_corrections(spark, path, lines.where(F.col("delivered_at") >= t))
+        results.append(sorted((r[M.BATCH], r[M.ID], r.source_file, r.line_no) for r in merged.collect()))
+    assert results[0] == results[1] == results[2]
+    latest = silver_transform(lines, keep="last")
+    assert results[0] == sorted((r[M.BATCH], r[M.ID], r.source_file, r.line_no) for r in latest.collect())
+
+
+def test_reprocess_leaves_other_years(spark, small, scratch):
+    from strata.plans.refresh import reprocess_year
+
+    early = RawInput.in_folder(small, "2023-06-01")
+    layered_refresh(spark, early, scratch)
+    before = {
+        y: sorted(tuple(r) for r in read_layer(spark, LayerStore(scratch).silver, [y]).drop("_ingested_at").collect())
+        for y in (2021, 2022)
+    }
+    reprocess_year(spark, RawInput.in_folder(small), scratch, 2023)
+    for y, rows in before.items():
+        after = sorted(tuple(r) for r in read_layer(spark, LayerStore(scratch).silver, [y]).drop("_ingested_at").collect())
+        assert after == rows
+    full = jobs.silver_transform(RawInput.in_folder(small).lines(spark, [2023]))
+    assert read_layer(spark, LayerStore(scratch).silver, [2023]).count() == full.count()
