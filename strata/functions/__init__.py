@@ -1,6 +1,6 @@
 """Column expressions built from Spark's native functions (no Python UDFs)."""
 
-from strata.functions.digest import digest_limbs, row_digest, row_encoding
+from strata.functions.digest import digest_limbs, row_hash
 from strata.functions.lookup import category_ordinal, map_lookup, map_with_default
 from strata.functions.numeric import NUMERIC_TEXT_PATTERN, is_numeric_text, to_double, to_whole_long
 from strata.functions.rounding import round_half_away, round_half_even
@@ -17,8 +17,7 @@ __all__ = [
     "non_null_count",
     "round_half_away",
     "round_half_even",
-    "row_digest",
-    "row_encoding",
+    "row_hash",
     "row_mean",
     "to_double",
     "to_whole_long",

@@ -26,6 +26,8 @@ def local_session(app: str = "strata", cores: str = "*", shuffle_partitions: int
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        # Year-partitioned writes keep one open file per year instead of sorting each task's rows.
+        .config("spark.sql.maxConcurrentOutputFileWriters", "16")
         .getOrCreate()
     )
 
