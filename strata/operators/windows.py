@@ -7,7 +7,7 @@ after aggregating.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from strata.operators.aggregate import exact_mean_over

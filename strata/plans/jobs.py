@@ -18,6 +18,7 @@ from strata.operators.clean import (
     coerce_double,
     coerce_integer,
     drop_incomplete,
+    filter_equals,
     keep_first,
     rename_columns,
     select_columns,
@@ -240,7 +241,8 @@ def complete_raw_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def valid_status_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     lines = base_lines(spark, sf_dir)
-    return lines.where(to_whole_long("TP_STATUS_REDACAO") == F.lit(M.VALID_ESSAY_STATUS))
+    typed = lines.withColumn("_status", to_whole_long("TP_STATUS_REDACAO"))
+    return filter_equals(typed, "_status", M.VALID_ESSAY_STATUS).drop("_status")
 
 
 def raw_row_means(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from strata.functions.lookup import map_lookup, map_with_default
 from strata.functions.numeric import is_numeric_text, text_equals_number, whole_long
 from strata.functions.rounding import round_half_even
 from strata.operators.reshape import replicate_rows
-from strata.operators.clean import all_not_null, coerce_double, keep_first, rename_columns
+from strata.operators.clean import coerce_double, keep_first, rename_columns
 
 CODE_TO_BAND = {code: label for label, codes in M.INCOME_BANDS for code in codes}
 
@@ -61,10 +61,6 @@ def raw_status_valid() -> Column:
     return text_equals_number("TP_STATUS_REDACAO", M.VALID_ESSAY_STATUS)
 
 
-def is_valid(df_typed_cols=None) -> Column:
-    """Complete scores and a valid essay status, on typed Silver columns."""
-    return all_not_null(M.SCORES) & (F.col(M.STATUS) == F.lit(M.VALID_ESSAY_STATUS))
-
 
 def enrich(df: DataFrame) -> DataFrame:
     """Add income band, income description, school type and region labels."""

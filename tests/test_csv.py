@@ -4,7 +4,6 @@ all-text schema, exact line numbers across file splits, layouts by name."""
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata import model as M
 from strata.sources.csv import CSV_LAYOUTS, read_csv_deliveries

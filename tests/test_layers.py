@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from strata import model as M
 from strata.operators.ingest import batch_fingerprint
 from strata.plans import jobs
-from strata.plans.bronze import bronze_transform
 from strata.plans.gold import gold_income_scores
 from strata.plans.quality import QualityGateError, Thresholds, enforce, layer_checks
 from strata.plans.refresh import LayerStore, RawInput, layered_refresh

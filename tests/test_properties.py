@@ -1,6 +1,5 @@
 """Properties: partitioning does not change results, lookups keep rows, keys stay unique."""
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
