@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata import model as M
 from strata.plans.silver import silver_transform
+from strata.operators.joins import broadcast_if_bounded
 from strata.sources.raw import attach_batch_year
 
 # Both layouts in one declared schema; base-layout files leave wide columns NULL.
@@ -85,15 +86,29 @@ def _stored_keys(spark: SparkSession, silver_path: str, years: list) -> DataFram
 
 
 def append_new_keys(batch: DataFrame, silver_path: str) -> None:
-    """Clean one micro-batch and append the rows whose key Silver lacks."""
+    """Clean one micro-batch and append the rows whose key Silver lacks.
+
+    The micro-batch's keys (bounded by the files per trigger) are broadcast
+    to pick the stored keys they collide with, so stored Silver is scanned
+    and probed map-side, never shuffled; only that small colliding set is
+    then used to drop already-kept keys.
+    """
     spark = batch.sparkSession
-    cleaned = silver_transform(batch)
-    years = [r[M.BATCH] for r in batch.select(M.BATCH).distinct().collect()]
-    keys = _stored_keys(spark, silver_path, years)
-    if keys is not None:
-        cond = cleaned[M.BATCH].eqNullSafe(keys["_k_batch"]) & (cleaned[M.ID] == keys["_k_id"])
-        cleaned = cleaned.join(keys, cond, "left_anti")
-    cleaned.write.mode("append").partitionBy(M.BATCH).parquet(silver_path)
+    cleaned = silver_transform(batch).persist()
+    try:
+        years = [r[M.BATCH] for r in cleaned.select(M.BATCH).distinct().collect()]
+        stored = _stored_keys(spark, silver_path, years)
+        if stored is not None:
+            mine = cleaned.select(F.col(M.BATCH).alias("_m_batch"), F.col(M.ID).alias("_m_id"))
+            hit = stored["_k_batch"].eqNullSafe(mine["_m_batch"]) & (stored["_k_id"] == mine["_m_id"])
+            colliding = stored.join(broadcast_if_bounded(mine), hit, "left_semi")
+            cond = cleaned[M.BATCH].eqNullSafe(colliding["_k_batch"]) & (cleaned[M.ID] == colliding["_k_id"])
+            fresh = cleaned.join(broadcast_if_bounded(colliding), cond, "left_anti")
+        else:
+            fresh = cleaned
+        fresh.write.mode("append").partitionBy(M.BATCH).parquet(silver_path)
+    finally:
+        cleaned.unpersist()
 
 
 def silver_stream(
