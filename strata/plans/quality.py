@@ -69,9 +69,13 @@ def layer_checks(
     dups = raw_n.join(dup_keys, raw_n[M.BATCH].eqNullSafe(dup_keys["_d"]), "left").select(
         M.BATCH, F.coalesce(F.col("count"), F.lit(0)).alias("dups")
     )
-    gold_total = gold_income.agg(F.sum("qtd_participantes").alias("g"))
-    silver_ids = silver.agg(F.count(F.col(M.ID)).alias("s"))
-    totals = gold_total.crossJoin(silver_ids).select(F.lit(None).cast("int").alias(M.BATCH), "g", "s")
+    measures = gold_income.select(F.col("qtd_participantes").cast("long").alias("g"), F.lit(None).cast("string").alias("i"))
+    measures = measures.unionByName(silver.select(F.lit(None).cast("long").alias("g"), F.col(M.ID).alias("i")))
+    totals = measures.agg(
+        F.lit(None).cast("int").alias(M.BATCH),
+        F.coalesce(F.sum("g"), F.lit(0)).alias("g"),
+        F.count("i").alias("s"),
+    )
     checks = [
         _check(per_year, "bronze_complete", n_bronze, 0.0, n_bronze == F.col("n_raw")),
         _check(per_year, "silver_retention", retention, thresholds.min_retention_pct, retention >= thresholds.min_retention_pct),
