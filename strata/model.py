@@ -1,6 +1,6 @@
 """Exam microdata model: column names, code dictionaries and layer schemas.
 
-The raw column names are the data contract of the delivered files and are kept
+The raw column names are the interface of the delivered files and are kept
 as delivered. Everything that is specific to the exam lives here, so that the
 operators in ``strata.operators`` stay generic.
 """
