@@ -14,7 +14,6 @@ the delivery manifest by a stream-static join.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -73,11 +72,8 @@ def bronze_stream(
     return writer.start(bronze_path)
 
 
-def _stored_keys(spark: SparkSession, silver_path: str, years: list) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(silver_path)
-    except AnalysisException:
-        return None
+def _stored_keys(spark: SparkSession, silver_path: str, schema, years: list) -> DataFrame:
+    stored = spark.read.schema(schema).parquet(silver_path)
     known = [y for y in years if y is not None]
     cond = F.col(M.BATCH).isin(known) if known else F.lit(False)
     if None in years:
@@ -97,15 +93,12 @@ def append_new_keys(batch: DataFrame, silver_path: str) -> None:
     cleaned = silver_transform(batch).persist()
     try:
         years = [r[M.BATCH] for r in cleaned.select(M.BATCH).distinct().collect()]
-        stored = _stored_keys(spark, silver_path, years)
-        if stored is not None:
-            mine = cleaned.select(F.col(M.BATCH).alias("_m_batch"), F.col(M.ID).alias("_m_id"))
-            hit = stored["_k_batch"].eqNullSafe(mine["_m_batch"]) & (stored["_k_id"] == mine["_m_id"])
-            colliding = stored.join(broadcast_if_bounded(mine), hit, "left_semi")
-            cond = cleaned[M.BATCH].eqNullSafe(colliding["_k_batch"]) & (cleaned[M.ID] == colliding["_k_id"])
-            fresh = cleaned.join(broadcast_if_bounded(colliding), cond, "left_anti")
-        else:
-            fresh = cleaned
+        stored = _stored_keys(spark, silver_path, cleaned.schema, years)
+        mine = cleaned.select(F.col(M.BATCH).alias("_m_batch"), F.col(M.ID).alias("_m_id"))
+        hit = stored["_k_batch"].eqNullSafe(mine["_m_batch"]) & (stored["_k_id"] == mine["_m_id"])
+        colliding = stored.join(broadcast_if_bounded(mine), hit, "left_semi")
+        cond = cleaned[M.BATCH].eqNullSafe(colliding["_k_batch"]) & (cleaned[M.ID] == colliding["_k_id"])
+        fresh = cleaned.join(broadcast_if_bounded(colliding), cond, "left_anti")
         fresh.write.mode("append").partitionBy(M.BATCH).parquet(silver_path)
     finally:
         cleaned.unpersist()
@@ -120,8 +113,14 @@ def silver_stream(
     files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep Silver up to date as files land: first valid row per year and key."""
+    """Keep Silver up to date as files land: first valid row per year and key.
+
+    The Silver folder is created empty with its schema before the stream
+    starts, so every micro-batch can read the stored keys.
+    """
     lines = attach_batch_year(raw_file_stream(spark, landing_dir, files_per_trigger), deliveries)
+    schema = silver_transform(lines).schema
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(M.BATCH).parquet(silver_path)
     writer = lines.writeStream.foreachBatch(lambda df, _: append_new_keys(df, silver_path)).option(
         "checkpointLocation", checkpoint
     )
