@@ -83,3 +83,34 @@ def test_row_mean(spark):
     df = spark.createDataFrame([(1.0, None, 3.0), (None, None, None), (0.0, 0.0, 0.0)], "a double, b double, c double")
     got = [tuple(r) for r in df.select(row_mean(["a", "b", "c"]), non_null_count(["a", "b", "c"])).collect()]
     assert got == [(2.0, 2), (None, 0), (0.0, 3)]
+
+
+_ALPHABET = st.sampled_from(list("0123456789+-.eE ,") + ["nan", "inf", "x", "\t", "1.5", "2022.0"])
+
+
+def _python_double(text):
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        return None
+    return float(t)
+
+
+def _python_whole(text):
+    d = _python_double(text)
+    if d is None or not math.isfinite(d) or d != math.floor(d) or not (-(2**63) <= d < 2**63):
+        return None
+    return int(d)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.lists(_ALPHABET, max_size=8).map("".join), min_size=1, max_size=50))
+def test_parsers_match_their_definition(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(to_double("t"), to_whole_long("t")).collect()
+    for t, (d, w) in zip(texts, got):
+        assert d == _python_double(t)
+        assert w == _python_whole(t)
