@@ -87,3 +87,11 @@ def test_rejects_with_a_line_repeated_many_times(spark):
     assert rejects.count() == 500
     assert {r.motivo for r in rejects.collect()} == {"duplicate"}
     assert rejects.where(F.col("line_no") == 2).count() == 499
+
+
+def test_replication_spreads_a_hot_row(spark):
+    df = spark.createDataFrame([("hot", 40000), ("a", 1), ("b", 2)], "v string, n long")
+    out = replicate_rows(df, "n")
+    sizes = [n for n in out.groupBy(F.spark_partition_id().alias("p")).count().select("count").toPandas()["count"]]
+    assert sum(sizes) == 40003
+    assert max(sizes) < 40000 / 2
