@@ -57,7 +57,7 @@ from strata.plans.silver import (
 )
 from strata.session import new_run_dir
 from strata.sources.layers import read_layer, read_table, scan_parquet_sql, write_partitioned, write_table
-from strata.sources.raw import read_layout, stack_layouts, stacked_raw
+from strata.sources.raw import read_deliveries, read_layout, stack_layouts, stacked_raw
 
 # Cutoff used by the jobs that replay an earlier state of the deliveries.
 REPLAY_CUTOFF = "2023-06-01"
@@ -130,8 +130,6 @@ def bronze_rewrite_year(spark: SparkSession, sf_dir: str, year: int = 2022) -> D
 
 def delivery_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per file: declared against received lines; missing, unlisted or mismatched."""
-    from strata.sources.raw import read_deliveries
-
     lines = stack_layouts(base_lines(spark, sf_dir), wide_lines(spark, sf_dir))
     received = lines.groupBy("source_file").agg(
         F.countDistinct("line_no").alias("linhas_recebidas"), F.count(F.lit(1)).alias("linhas_totais")
