@@ -189,3 +189,22 @@ def test_reprocess_leaves_other_years(spark, small, scratch):
         assert after == rows
     full = jobs.silver_transform(RawInput.in_folder(small).lines(spark, [2023]))
     assert read_layer(spark, LayerStore(scratch).silver, [2023]).count() == full.count()
+
+
+def test_resume_redoes_only_changed_years(spark, small, scratch):
+    full = RawInput.in_folder(small)
+    last = full.lines(spark, M.DEFAULT_YEARS).agg(F.max("delivered_at")).collect()[0][0]
+    early = RawInput.in_folder(small, last.isoformat(sep=" "))
+    layered_refresh(spark, early, scratch)
+
+    def counts(src):
+        rows = src.lines(spark, M.DEFAULT_YEARS).groupBy(M.BATCH).count().collect()
+        return {r[M.BATCH]: r["count"] for r in rows}
+
+    before, after = counts(early), counts(full)
+    changed = sorted(y for y in M.DEFAULT_YEARS if before.get(y, 0) != after.get(y, 0))
+    assert changed and len(changed) < 3
+    result = layered_refresh(spark, full, scratch, resume=True)
+    assert result.redone["bronze"] == changed
+    assert result.redone["silver"] == changed
+    assert result.silver.count() == jobs.silver_transform(full.lines(spark, M.DEFAULT_YEARS)).count()
