@@ -183,6 +183,19 @@ def pivot_school_means(group_means: DataFrame) -> DataFrame:
     return wide.withColumn("gap", F.col("media_privada") - F.col("media_publica"))
 
 
+def regional_indicators_by_year(silver: DataFrame) -> DataFrame:
+    """Regional indicators computed separately for each exam year."""
+    rows = silver.where(F.col(M.YEAR).isNotNull())
+    regional = _school(rows, [M.YEAR, M.REGION])
+    states = gold_school_gap_by_year(rows)
+    state_mean = states.groupBy(F.col(M.YEAR).alias("_y"), F.col(M.REGION).alias("_r")).agg(
+        round_half_away(exact_mean("gap_privada_publica"), 2).alias("gap_medio_estados")
+    )
+    cond = (regional[M.YEAR] == state_mean["_y"]) & (regional[M.REGION] == state_mean["_r"])
+    joined = regional.join(state_mean, cond, "left")
+    return joined.select(*regional.columns, "gap_medio_estados").orderBy(M.YEAR, M.REGION)
+
+
 def regional_indicators(silver: DataFrame, school_gap: DataFrame) -> DataFrame:
     """Per region: Gold school measures grouped by region, and the plain mean
     of its states' gaps (two decimals, half away from zero)."""

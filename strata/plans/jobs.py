@@ -431,6 +431,10 @@ def absence_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counts.orderBy(F.col(M.BATCH).asc_nulls_last())
 
 
+def region_indicators_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return G.regional_indicators_by_year(silver_rows(spark, sf_dir))
+
+
 def region_indicators(spark: SparkSession, sf_dir: str) -> DataFrame:
     s = silver_rows(spark, sf_dir)
     return G.regional_indicators(s, G.gold_school_gap(s))

@@ -540,3 +540,13 @@ SELECT batch_year, count(*) AS candidatos,
        CAST(sum(CASE WHEN NOT d1 AND d2 THEN 1 ELSE 0 END) AS BIGINT) AS ausentes_dia2,
        CAST(sum(CASE WHEN d1 AND d2 THEN 1 ELSE 0 END) AS BIGINT) AS ausentes_dois_dias
 FROM f GROUP BY batch_year"""
+
+# Regional indicators per exam year.
+REGION_INDICATORS_BY_YEAR = f"""{_SILVER_WITH},
+{_school_cells('ano, uf, regiao', 'AND ano IS NOT NULL')},
+sy AS (SELECT ano, uf, regiao, {_GAP} AS gap_privada_publica FROM g),
+{_school_cells('ano, regiao', 'AND ano IS NOT NULL').replace('g AS (', 'rg AS (', 1)},
+sm AS (SELECT ano AS y, regiao AS r, {_r_away(_mean('gap_privada_publica'), 2)} AS gap_medio_estados FROM sy GROUP BY ano, regiao)
+SELECT rg.ano, rg.regiao, nota_media_nao_informado, nota_media_privada, nota_media_publica,
+       {_GAP} AS gap_privada_publica, gap_medio_estados
+FROM rg LEFT JOIN sm ON rg.ano = sm.y AND rg.regiao = sm.r"""

@@ -208,3 +208,14 @@ def test_resume_redoes_only_changed_years(spark, small, scratch):
     assert result.redone["bronze"] == changed
     assert result.redone["silver"] == changed
     assert result.silver.count() == jobs.silver_transform(full.lines(spark, M.DEFAULT_YEARS)).count()
+
+
+def test_quality_gate_stops_refresh_before_gold(spark, small, scratch):
+    import os
+
+    with pytest.raises(QualityGateError):
+        layered_refresh(spark, RawInput.in_folder(small), scratch, thresholds=Thresholds(min_retention_pct=99.0))
+    store = LayerStore(scratch)
+    assert read_layer(spark, store.silver).count() > 0
+    local = store.gold(M.GOLD_INCOME).replace("file:", "")
+    assert not os.path.exists(local)

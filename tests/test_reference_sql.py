@@ -66,6 +66,7 @@ CASES = [
     (jobs.state_gap_trend, S.STATE_GAP_TREND),
     (jobs.city_school_gap, S.CITY_SCHOOL_GAP),
     (jobs.absence_by_day, S.ABSENCE_BY_DAY),
+    (jobs.region_indicators_by_year, S.REGION_INDICATORS_BY_YEAR),
 ]
 
 
