@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata import model as M
 from strata.plans.silver import silver_transform
 from strata.sources.raw import stack_layouts
-from strata.streaming import bronze_stream, silver_stream
+from strata.streaming import bronze_stream, silver_stream, stateful_silver_stream
 
 SCHEMA = ", ".join(f"{c} string" for c in M.RAW_COLUMNS) + ", source_file string, line_no long, delivered_at timestamp_ntz"
 
@@ -75,3 +75,20 @@ def test_silver_stream_equals_batch_silver(spark, scratch):
     expected = sorted((r[M.ID], r.source_file, r.line_no) for r in silver_transform(lines).collect())
     assert got == expected
     assert ("1", "a.csv", 2) in got and ("3", "a.csv", 4) in got and ("4", "c.csv", 2) in got
+
+
+def test_stateful_silver_stream_equals_batch_silver(spark, scratch):
+    landing, silver, ckpt = f"{scratch}/landing", f"{scratch}/silver", f"{scratch}/ckpt"
+    for round_ in (["a.csv"], ["b.csv", "c.csv"]):
+        for name in round_:
+            _land(spark, landing, name)
+        stateful_silver_stream(spark, landing, _deliveries(spark), silver, ckpt, files_per_trigger=2).awaitTermination()
+    stored = spark.read.parquet(silver)
+    got = sorted((r[M.ID], r.source_file, r.line_no, r[M.BATCH]) for r in stored.collect())
+    every = spark.createDataFrame([r for v in FILES.values() for r in v], SCHEMA)
+    lines = stack_layouts(every).join(
+        _deliveries(spark).select("source_file", F.col("exam_year").alias(M.BATCH)), "source_file", "left"
+    ).select(*M.STACKED_COLUMNS, M.BATCH)
+    batch = silver_transform(lines)
+    assert got == sorted((r[M.ID], r.source_file, r.line_no, r[M.BATCH]) for r in batch.collect())
+    assert sorted(stored.columns) == sorted(batch.columns)
