@@ -219,3 +219,35 @@ def test_quality_gate_stops_refresh_before_gold(spark, small, scratch):
     assert read_layer(spark, store.silver).count() > 0
     local = store.gold(M.GOLD_INCOME).replace("file:", "")
     assert not os.path.exists(local)
+
+
+def test_rejects_and_silver_partition_the_input(spark, small):
+    lines = jobs.raw_lines(spark, small)
+    from strata.plans.silver import silver_rejects, silver_transform
+
+    def per_year(df):
+        return {r[M.BATCH]: r["count"] for r in df.groupBy(M.BATCH).count().collect()}
+
+    kept, dropped, total = per_year(silver_transform(lines)), per_year(silver_rejects(lines)), per_year(lines)
+    assert {y: kept.get(y, 0) + dropped.get(y, 0) for y in total} == total
+
+
+def test_delivery_check_flags_unlisted_and_missing(spark, scratch):
+    import datetime as dt
+
+    # Made-up delivery: one file listed and complete, one listed but absent, one unlisted.
+    rows = [
+        ("1", "2021", "SP", "2", "A", "1", "1", "1", "1", "1", "1", "a.csv", 2, dt.datetime(2022, 1, 1)),
+        ("2", "2021", "SP", "2", "A", "1", "1", "1", "1", "1", "1", "a.csv", 2, dt.datetime(2022, 1, 1)),
+        ("3", "2021", "SP", "2", "A", "1", "1", "1", "1", "1", "1", "z.csv", 2, dt.datetime(2022, 1, 1)),
+    ]
+    schema = ", ".join(f"{c} string" for c in M.RAW_COLUMNS) + ", source_file string, line_no long, delivered_at timestamp_ntz"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/exam_raw.parquet")
+    wide = ", ".join(f"{c} string" for c in M.CANDIDATE_COLUMNS) + ", source_file string, line_no long, delivered_at timestamp_ntz"
+    spark.createDataFrame([], wide).write.parquet(f"{scratch}/exam_raw_wide.parquet")
+    spark.createDataFrame(
+        [("a.csv", 2021, "base", dt.datetime(2022, 1, 1), 1), ("b.csv", 2021, "base", dt.datetime(2022, 2, 1), 5)],
+        M.DELIVERIES_SCHEMA,
+    ).write.parquet(f"{scratch}/exam_deliveries.parquet")
+    got = {r.source_file: (r.linhas_recebidas, r.linhas_totais, r.situacao) for r in jobs.delivery_check(spark, scratch).collect()}
+    assert got == {"a.csv": (1, 2, "ok"), "b.csv": (0, 0, "missing"), "z.csv": (1, 1, "unlisted")}
