@@ -68,10 +68,12 @@ def _raw_input(sf_dir: str) -> RawInput:
 
 
 def base_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines of the base layout, all candidate fields as text."""
     return read_layout(spark, _raw_input(sf_dir).raw_path, M.BASE_LAYOUT)
 
 
 def wide_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines of the wide layout (with exam city and presence), all candidate fields as text."""
     return read_layout(spark, _raw_input(sf_dir).wide_path, M.WIDE_LAYOUT)
 
 
@@ -90,15 +92,18 @@ def silver_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def raw_as_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every base-layout column as text (line numbers as digits, delivery times as 'yyyy-MM-dd HH:mm:ss[.f]'), NULL kept."""
     return stringify_columns(base_lines(spark, sf_dir))
 
 
 def raw_with_audit(spark: SparkSession, sf_dir: str, source: str = M.DEFAULT_SOURCE_TAG) -> DataFrame:
+    """Each base line with the run's source tag and one ingestion time for the whole run."""
     stamped = add_audit_columns(base_lines(spark, sf_dir), source, ingestion_time())
     return stamped.select("source_file", "line_no", "_source", "_ingested_at")
 
 
 def stacked_layouts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both layouts stacked by column name; a column one layout lacks is NULL there."""
     return stack_layouts(base_lines(spark, sf_dir), wide_lines(spark, sf_dir))
 
 
@@ -108,6 +113,7 @@ def raw_years_scan(spark: SparkSession, sf_dir: str, years=M.DEFAULT_YEARS) -> D
 
 
 def raw_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per batch year: line count and a content digest that tells whether the year's data changed."""
     return batch_fingerprint(raw_lines(spark, sf_dir), M.BATCH, M.CANDIDATE_COLUMNS)
 
 
@@ -199,6 +205,7 @@ def raw_field_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def distinct_candidates_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per batch year: exact lines and an estimate (within 2 %) of distinct registration numbers."""
     return approx_distinct(raw_lines(spark, sf_dir), [M.BATCH], "NU_INSCRICAO")
 
 
@@ -212,14 +219,17 @@ def first_raw_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def wide_renamed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Wide-layout lines with the eleven raw columns renamed to their Silver names."""
     return rename_columns(wide_lines(spark, sf_dir), M.SILVER_NAMES)
 
 
 def wide_presence_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Registration number and provenance, then every per-subject presence column."""
     return select_columns(wide_lines(spark, sf_dir), ["NU_INSCRICAO", "source_file", "line_no"], "TP_PRESENCA_")
 
 
 def raw_scores_typed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five score texts of each base line as lenient doubles."""
     typed = coerce_double(base_lines(spark, sf_dir), M.RAW_SCORE_COLUMNS)
     return typed.select(
         "source_file", "line_no", *[F.col(r).alias(M.SILVER_NAMES[r]) for r in M.RAW_SCORE_COLUMNS]
@@ -227,23 +237,27 @@ def raw_scores_typed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def raw_codes_typed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Year, school and essay-status codes of each base line as lenient whole numbers."""
     typed = coerce_integer(base_lines(spark, sf_dir), M.RAW_CODE_COLUMNS)
     return typed.select("source_file", "line_no", *[F.col(r).alias(M.SILVER_NAMES[r]) for r in M.RAW_CODE_COLUMNS])
 
 
 def complete_raw_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Base lines whose five scores all parse (zero is a score)."""
     lines = base_lines(spark, sf_dir)
     typed = lines.withColumns({f"_{c}": to_double(c) for c in M.RAW_SCORE_COLUMNS})
     return drop_incomplete(typed, [f"_{c}" for c in M.RAW_SCORE_COLUMNS]).select(*lines.columns)
 
 
 def valid_status_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Base lines whose essay status is 1 ('1', '1.0', ' 1')."""
     lines = base_lines(spark, sf_dir)
     typed = lines.withColumn("_status", to_whole_long("TP_STATUS_REDACAO"))
     return filter_equals(typed, "_status", M.VALID_ESSAY_STATUS).drop("_status")
 
 
 def raw_row_means(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mean of the parsable scores of each base line and how many there are."""
     scores = [to_double(c) for c in M.RAW_SCORE_COLUMNS]
     return base_lines(spark, sf_dir).select(
         "source_file", "line_no", row_mean(scores).alias("media_disponivel"), non_null_count(scores).alias("n_notas")
@@ -256,18 +270,22 @@ def _code_counts(spark: SparkSession, sf_dir: str, code_col: str, label_col: str
 
 
 def income_band_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each distinct raw income code with its broad band and line count."""
     return _code_counts(spark, sf_dir, "Q006", "faixa_renda", income_band)
 
 
 def income_description_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each distinct raw income code with its monthly income description and line count."""
     return _code_counts(spark, sf_dir, "Q006", "renda_descricao", income_description)
 
 
 def state_region_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each distinct raw state code with its macro-region and line count."""
     return _code_counts(spark, sf_dir, "SG_UF_PROVA", "regiao", state_region)
 
 
 def school_type_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each typed school code with its school type label and line count."""
     typed = base_lines(spark, sf_dir).select(to_whole_long("TP_ESCOLA").alias("tipo_escola_codigo"))
     counts = typed.groupBy("tipo_escola_codigo").agg(F.count(F.lit(1)).alias("linhas"))
     return counts.select("tipo_escola_codigo", school_type(F.col("tipo_escola_codigo")).alias("tipo_escola"), "linhas")
@@ -277,6 +295,7 @@ def school_type_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def silver_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per batch year: lines before and after Silver cleaning and the percent kept."""
     lines = raw_lines(spark, sf_dir)
     return retention(lines, silver_transform(lines))
 
@@ -316,36 +335,43 @@ def silver_latest_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def silver_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver row count and the sorted exam years present."""
     return table_summary(silver_rows(spark, sf_dir), M.YEAR)
 
 
 def candidate_means(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per Silver row: the unrounded mean of the five subject scores."""
     s = silver_rows(spark, sf_dir)
     return s.select(M.BATCH, M.ID, mean_of(M.SCORES).alias("nota_media"))
 
 
 def candidate_means_one_decimal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Candidate means rounded to one decimal, ties to even (the Gold rule)."""
     m = candidate_means(spark, sf_dir)
     return m.select(M.BATCH, M.ID, round_half_even("nota_media", 1).alias("nota_media_1"))
 
 
 def candidate_means_two_decimals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Candidate means rounded to two decimals, ties away from zero (the report rule)."""
     m = candidate_means(spark, sf_dir)
     return m.select(M.BATCH, M.ID, round_half_away("nota_media", 2).alias("nota_media_2"))
 
 
 def top_candidates(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+    """The ten best mean scores of each batch year, ties by registration number."""
     s = silver_rows(spark, sf_dir).select(M.BATCH, M.ID, M.STATE, mean_of(M.SCORES).alias("nota_media"))
     top = top_k_per_group(s, [M.BATCH], [F.col("nota_media").desc(), F.col(M.ID).asc()], k)
     return top.select(M.BATCH, "posicao", M.ID, M.STATE, "nota_media")
 
 
 def band_score_quartiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate quartiles of candidates' mean score per income band."""
     s = silver_rows(spark, sf_dir).select(M.BAND, mean_of(M.SCORES).alias("nota_media"))
     return approx_quartiles(s, M.BAND, "nota_media")
 
 
 def score_income_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per exam year: least-squares line of mean score on income band ordinal, with R²."""
     s = silver_rows(spark, sf_dir).select(
         M.YEAR, G.band_ordinal().cast("double").alias("x"), mean_of(M.SCORES).alias("y")
     )
@@ -357,46 +383,57 @@ def score_income_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def income_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gold: candidates and rounded mean scores per income band, unknown band last."""
     return G.gold_income_scores(silver_rows(spark, sf_dir))
 
 
 def school_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gold: per state, school-type means and the private minus public gap."""
     return G.gold_school_gap(silver_rows(spark, sf_dir))
 
 
 def yearly_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gold: per exam year, school and income mathematics means and gaps."""
     return G.gold_yearly_gaps(silver_rows(spark, sf_dir))
 
 
 def income_scores_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gold income scores computed separately for each exam year."""
     return G.gold_income_scores_by_year(silver_rows(spark, sf_dir))
 
 
 def school_gap_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gold school gap computed separately for each exam year."""
     return G.gold_school_gap_by_year(silver_rows(spark, sf_dir))
 
 
 def band_means(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count and unrounded subject means per Silver income band label."""
     return G.group_means_by_band(silver_rows(spark, sf_dir))
 
 
 def state_school_means(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count and unrounded mathematics and essay means per state, region and school type."""
     return G.group_means_by_state_school(silver_rows(spark, sf_dir))
 
 
 def state_school_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per state: unrounded school-type cells side by side, with the private minus public gap."""
     return G.pivot_school_means(state_school_means(spark, sf_dir))
 
 
 def yearly_conditional_means(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per exam year: rows and four conditional mathematics means in one pass."""
     return G.yearly_math_means(silver_rows(spark, sf_dir))
 
 
 def state_gap_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per state and year: school gap, change from the previous year and since the first."""
     return G.state_gap_trend(silver_rows(spark, sf_dir))
 
 
 def city_school_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per exam city (wide layout): candidates, school-type means and the gap."""
     return G.city_school_gap(silver_rows(spark, sf_dir))
 
 
@@ -432,10 +469,12 @@ def absence_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def region_indicators_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Regional school measures and mean state gap per region and exam year."""
     return G.regional_indicators_by_year(silver_rows(spark, sf_dir))
 
 
 def region_indicators(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per region: school measures and the plain mean of its states' gaps."""
     s = silver_rows(spark, sf_dir)
     return G.regional_indicators(s, G.gold_school_gap(s))
 
@@ -462,57 +501,70 @@ def school_gap_by_path(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def income_band_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gold income rows with their band ordinal, unknown band last."""
     return R.with_band_order(income_scores(spark, sf_dir))
 
 
 def states_by_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """States by private minus public gap, largest first, missing gaps last."""
     return order_desc_nulls_last(school_gap(spark, sf_dir).select("uf", "regiao", "gap_privada_publica"), "gap_privada_publica", "uf")
 
 
 def income_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Income report: rank, step from the previous band, gap to the lowest, share of candidates."""
     return R.income_ranking(income_scores(spark, sf_dir))
 
 
 def state_report(spark: SparkSession, sf_dir: str, decimals: int = 2) -> DataFrame:
+    """State report: national and regional rank, regional mean gap, deviation from the national mean."""
     return R.state_ranking(school_gap(spark, sf_dir), decimals)
 
 
 def trend_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trend report: yearly change of both gaps, base-year school gap and change since."""
     return R.yearly_trend(yearly_gaps(spark, sf_dir))
 
 
 def income_chart_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Overall mean of the five known income bands, in band order."""
     return R.income_chart(income_scores(spark, sf_dir))
 
 
 def top_states_chart_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten states with the largest private minus public gap."""
     return R.top_states_chart(school_gap(spark, sf_dir))
 
 
 def gap_trend_chart_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """School and income gaps as two series by year, long form."""
     return R.gap_trend_chart(yearly_gaps(spark, sf_dir))
 
 
 def band_shares(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each income band's share of all candidates, in percent."""
     return R.share_table(income_scores(spark, sf_dir))
 
 
 def state_gap_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """National rank of each state's gap (ties share, missing last)."""
     g = school_gap(spark, sf_dir)
     return g.select("uf", "gap_privada_publica", rank_desc("gap_privada_publica").alias("ranking"))
 
 
 def state_gap_rank_in_region(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rank of each state's gap within its region."""
     g = school_gap(spark, sf_dir)
     return g.select("uf", "regiao", "gap_privada_publica", rank_desc("gap_privada_publica", [M.REGION]).alias("ranking_regiao"))
 
 
 def region_mean_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """On every state row, the unweighted mean gap of its region."""
     g = school_gap(spark, sf_dir)
     return g.select("uf", "regiao", group_mean("gap_privada_publica", [M.REGION]).alias("gap_medio_regiao"))
 
 
 def state_gap_deviation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each state's gap minus the unweighted national mean of state gaps."""
     g = school_gap(spark, sf_dir)
     return g.select("uf", deviation_from_mean("gap_privada_publica").alias("desvio"))
 
@@ -522,17 +574,20 @@ def _year_order():
 
 
 def school_gap_change(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Yearly school gap and its change from the previous year."""
     g = yearly_gaps(spark, sf_dir)
     gap = F.col("gap_escola_privada_publica")
     return g.select(M.YEAR, gap, delta_previous(gap, _year_order()).alias("variacao")).orderBy(M.YEAR)
 
 
 def school_gap_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first year's school gap on every year."""
     g = yearly_gaps(spark, sf_dir)
     return g.select(M.YEAR, baseline_value("gap_escola_privada_publica", _year_order()).alias("gap_ano_base")).orderBy(M.YEAR)
 
 
 def school_gap_since_base(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Change of the yearly school gap since the first year."""
     g = yearly_gaps(spark, sf_dir)
     return g.select(
         M.YEAR, delta_baseline("gap_escola_privada_publica", _year_order()).alias("variacao_acumulada")
