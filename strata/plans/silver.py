@@ -1,9 +1,10 @@
 """Silver layer: typed, filtered, deduplicated and enriched candidate rows.
 
-Order of the steps matters and is fixed: rename, type, drop rows with a
-missing score, keep valid essays only, then deduplicate per batch year and
-registration number by delivery order, then enrich with the code dictionaries.
-Filtering first means a valid later line replaces an invalid earlier one.
+Order of the steps matters and is fixed: drop lines with a score that is not
+numeric text (zero is a score) and lines whose essay status is not 1, then
+rename and type, then deduplicate per batch year and registration number by
+delivery order, then enrich with the code dictionaries. Filtering before
+deduplicating means a valid later line replaces an invalid earlier one.
 """
 
 from __future__ import annotations
@@ -15,25 +16,29 @@ from strata import model as M
 from strata.functions.lookup import map_lookup, map_with_default
 from strata.functions.numeric import is_numeric_text, text_equals_number, whole_long
 from strata.functions.rounding import round_half_even
-from strata.operators.reshape import replicate_rows
 from strata.operators.clean import coerce_double, keep_first, rename_columns
+from strata.operators.reshape import replicate_rows
 
 CODE_TO_BAND = {code: label for label, codes in M.INCOME_BANDS for code in codes}
 
 
 def income_band(code) -> Column:
+    """Broad income band of a raw income code (exact match); anything else is not stated."""
     return map_with_default(code, CODE_TO_BAND, M.NOT_STATED)
 
 
 def income_description(code) -> Column:
+    """Monthly family income description of a raw income code; NULL if unknown."""
     return map_lookup(code, M.INCOME_DESCRIPTIONS)
 
 
 def school_type(code) -> Column:
+    """School type label of a typed school code; NULL if unknown."""
     return map_lookup(code, M.SCHOOL_TYPES)
 
 
 def state_region(uf) -> Column:
+    """Macro-region of a state code (exact, case-sensitive); NULL otherwise."""
     return map_lookup(uf, M.STATE_REGIONS)
 
 
@@ -61,7 +66,6 @@ def raw_status_valid() -> Column:
     return text_equals_number("TP_STATUS_REDACAO", M.VALID_ESSAY_STATUS)
 
 
-
 def enrich(df: DataFrame) -> DataFrame:
     """Add income band, income description, school type and region labels."""
     return df.withColumns(
