@@ -1,4 +1,4 @@
-"""Reports over published Gold figures (inputs) with the derived columns expected."""
+"""Reports over fixed Gold figures (inputs), with the derived columns worked out by hand."""
 
 import pytest
 
