@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -93,6 +93,7 @@ class RefreshResult:
     gold_yearly: DataFrame
     retention: DataFrame
     redone: dict[str, list[int]]
+    written: dict[str, dict[int, int]] = field(default_factory=dict)
 
 
 def _read_log(spark: SparkSession, store: LayerStore) -> list:
@@ -174,7 +175,8 @@ def layered_refresh(
     the current input, and a half-written partition is replaced. Any error
     stops the refresh and leaves earlier writes in place. ``thresholds``
     turns on the quality gate between Silver and Gold. Returns the stored
-    Silver of the requested years, the stored Gold tables and retention.
+    Silver of the requested years, the stored Gold tables, retention, and the
+    rows written per layer and year (counted while writing).
     """
     store = LayerStore(base_path)
     years = sorted({int(y) for y in years})
@@ -183,6 +185,7 @@ def layered_refresh(
     prints = input_fingerprints(lines, years)
     done = completed_years(spark, store, prints) if resume else {"bronze": set(), "silver": set()}
     redone: dict[str, list[int]] = {}
+    written: dict[str, dict[int, int]] = {}
 
     bronze_todo = [y for y in years if y not in done["bronze"]]
     if bronze_todo:
@@ -192,7 +195,7 @@ def layered_refresh(
             ingestion_time(),
             fingerprints={y: prints[y][0] for y in bronze_todo},
         )
-        write_partitioned(bronze, store.bronze, years=bronze_todo)
+        written["bronze"] = write_partitioned(bronze, store.bronze, years=bronze_todo)
         _append_log(spark, store, "bronze", {y: prints[y] for y in bronze_todo}, run_id)
         redone["bronze"] = bronze_todo
         if after_layer:
@@ -201,7 +204,7 @@ def layered_refresh(
     silver_todo = [y for y in years if y not in done["silver"] or y in bronze_todo]
     if silver_todo:
         silver = silver_transform(read_layer(spark, store.bronze, silver_todo))
-        write_partitioned(silver, store.silver, years=silver_todo)
+        written["silver"] = write_partitioned(silver, store.silver, years=silver_todo)
         _append_log(spark, store, "silver", {y: prints[y] for y in silver_todo}, run_id)
         redone["silver"] = silver_todo
         if after_layer:
@@ -216,7 +219,7 @@ def layered_refresh(
     g1, g2, g3 = write_gold(gold_input, store)
     if after_layer:
         after_layer("gold", years)
-    return RefreshResult(stored_silver, g1, g2, g3, kept, redone)
+    return RefreshResult(stored_silver, g1, g2, g3, kept, redone, written)
 
 
 def reprocess_year(spark: SparkSession, source: RawInput, base_path: str, year: int, source_tag: str = "sintetico_dev") -> RefreshResult:

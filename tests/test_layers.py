@@ -85,6 +85,8 @@ def test_layered_refresh_and_resume(spark, small, scratch):
     expected = jobs.silver_transform(src.lines(spark, M.DEFAULT_YEARS))
     assert silver.count() == expected.count()
     assert set(M.AUDIT_COLUMNS) <= set(silver.columns)
+    assert sum(result.written["silver"].values()) == silver.count()
+    assert sum(result.written["bronze"].values()) == src.lines(spark, M.DEFAULT_YEARS).count()
     g1 = [tuple(r) for r in result.gold_income.collect()]
     assert g1 == [tuple(r) for r in gold_income_scores(silver).collect()]
     again = layered_refresh(spark, src, scratch, resume=True)
