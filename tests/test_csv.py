@@ -25,11 +25,14 @@ def delivered(spark, scratch):
         score = ["512.3", "nan", '"512,3"', " 498.0", "", "2022.0"][i % 6]
         base_rows.append([f"2021{i:012d}", "2021", "SP", "2", "B", score, "500", "500", "500", "500", "1"])
     _write(f"{scratch}/cand_2021_000_000.csv", base_cols, base_rows)
+    fix_rows = [[f"2021{i:012d}", "2021", "RJ", "3", "Q", "700", "700", "700", "700", "700", "1"] for i in range(250)]
+    _write(f"{scratch}/cand_2021_000_fix00.csv", base_cols, fix_rows)
     wide_rows = [[f"2022{i:012d}", "2022", "3550308", "SP", "1", "1", "1", "1", "3", "1", "600", "600", "600", "600", "600", "Q"] for i in range(30)]
     _write(f"{scratch}/cand_v2_2022_000_000.csv", wide_cols, wide_rows)
     manifest = spark.createDataFrame(
         [
             ("cand_2021_000_000.csv", 2021, "base", dt.datetime(2022, 1, 14), 400),
+            ("cand_2021_000_fix00.csv", 2021, "base", dt.datetime(2022, 7, 1), 250),
             ("cand_v2_2022_000_000.csv", 2022, "wide", dt.datetime(2024, 1, 1), 30),
             ("cand_2023_000_000.csv", 2023, "base", dt.datetime(2024, 1, 10), 10),
         ],
@@ -49,7 +52,10 @@ def test_csv_lines_and_text(spark, delivered):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert df.columns == M.STACKED_COLUMNS + [M.BATCH]
-    assert len(rows) == 430
+    assert len(rows) == 680
+    fix = sorted((r for r in rows if r.source_file == "cand_2021_000_fix00.csv"), key=lambda r: r.line_no)
+    assert [r.line_no for r in fix] == list(range(2, 252))
+    assert all(r.NU_INSCRICAO == f"2021{r.line_no - 2:012d}" and r.SG_UF_PROVA == "RJ" for r in fix)
     base = sorted((r for r in rows if r.source_file == "cand_2021_000_000.csv"), key=lambda r: r.line_no)
     assert [r.line_no for r in base] == list(range(2, 402))
     assert all(r.NU_INSCRICAO == f"2021{r.line_no - 2:012d}" for r in base)
