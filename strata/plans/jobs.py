@@ -57,7 +57,7 @@ from strata.plans.silver import (
 )
 from strata.session import new_run_dir
 from strata.sources.layers import read_layer, read_table, scan_parquet_sql, write_partitioned, write_table
-from strata.sources.raw import read_deliveries, read_layout, stack_layouts, stacked_raw
+from strata.sources.raw import attach_batch_year, read_deliveries, read_layout, stack_layouts, stacked_raw
 
 # Cutoff used by the jobs that replay an earlier state of the deliveries.
 REPLAY_CUTOFF = "2023-06-01"
@@ -468,6 +468,41 @@ def absence_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counts.orderBy(F.col(M.BATCH).asc_nulls_last())
 
 
+PRESENCE_SUBJECTS = {
+    "CN": ("TP_PRESENCA_CN", "NU_NOTA_CN"),
+    "CH": ("TP_PRESENCA_CH", "NU_NOTA_CH"),
+    "LC": ("TP_PRESENCA_LC", "NU_NOTA_LC"),
+    "MT": ("TP_PRESENCA_MT", "NU_NOTA_MT"),
+}
+
+
+def presence_vs_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per batch year, subject and presence code of the wide layout: lines
+    with and without a numeric score. A present candidate without a score,
+    or an absent one with a score, points at a broken delivery.
+
+    The four subjects are unpivoted per line and counted map-side before the
+    shuffle, so the shuffle carries a handful of rows per task.
+    """
+    src = _raw_input(sf_dir)
+    wide = attach_batch_year(wide_lines(spark, sf_dir), read_deliveries(spark, src.deliveries_path))
+    per_subject = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(k).alias("materia"), F.col(p).alias("presenca"), is_numeric_text(n).alias("_has"))
+                for k, (p, n) in PRESENCE_SUBJECTS.items()
+            ]
+        )
+    ).alias("s")
+    flat = wide.select(M.BATCH, per_subject).select(M.BATCH, "s.*")
+    has = F.coalesce(F.col("_has"), F.lit(False))
+    return flat.groupBy(M.BATCH, "materia", "presenca").agg(
+        F.count(F.lit(1)).alias("linhas"),
+        F.sum(F.when(has, 1).otherwise(0)).cast("long").alias("com_nota"),
+        F.sum(F.when(has, 0).otherwise(1)).cast("long").alias("sem_nota"),
+    )
+
+
 def region_indicators_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Regional school measures and mean state gap per region and exam year."""
     return G.regional_indicators_by_year(silver_rows(spark, sf_dir))

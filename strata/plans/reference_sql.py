@@ -550,3 +550,28 @@ sm AS (SELECT ano AS y, regiao AS r, {_r_away(_mean('gap_privada_publica'), 2)}
 SELECT rg.ano, rg.regiao, nota_media_nao_informado, nota_media_privada, nota_media_publica,
        {_GAP} AS gap_privada_publica, gap_medio_estados
 FROM rg LEFT JOIN sm ON rg.ano = sm.y AND rg.regiao = sm.r"""
+
+# Per batch year, subject and presence code of the wide layout: lines with and without a numeric score.
+PRESENCE_VS_SCORES = f"""WITH w AS (
+  SELECT r.*, CAST(d.exam_year AS INTEGER) AS batch_year
+  FROM exam_raw_wide r LEFT JOIN exam_deliveries d ON r.source_file = d.source_file
+)
+SELECT batch_year, 'CN' AS materia, TP_PRESENCA_CN AS presenca, count(*) AS linhas,
+         CAST(sum(CASE WHEN coalesce(regexp_full_match(trim(NU_NOTA_CN, ' '), '{_NUM}'), false) THEN 1 ELSE 0 END) AS BIGINT) AS com_nota,
+         CAST(sum(CASE WHEN coalesce(regexp_full_match(trim(NU_NOTA_CN, ' '), '{_NUM}'), false) THEN 0 ELSE 1 END) AS BIGINT) AS sem_nota
+  FROM w GROUP BY batch_year, TP_PRESENCA_CN
+UNION ALL
+SELECT batch_year, 'CH' AS materia, TP_PRESENCA_CH AS presenca, count(*) AS linhas,
+         CAST(sum(CASE WHEN coalesce(regexp_full_match(trim(NU_NOTA_CH, ' '), '{_NUM}'), false) THEN 1 ELSE 0 END) AS BIGINT) AS com_nota,
+         CAST(sum(CASE WHEN coalesce(regexp_full_match(trim(NU_NOTA_CH, ' '), '{_NUM}'), false) THEN 0 ELSE 1 END) AS BIGINT) AS sem_nota
+  FROM w GROUP BY batch_year, TP_PRESENCA_CH
+UNION ALL
+SELECT batch_year, 'LC' AS materia, TP_PRESENCA_LC AS presenca, count(*) AS linhas,
+         CAST(sum(CASE WHEN coalesce(regexp_full_match(trim(NU_NOTA_LC, ' '), '{_NUM}'), false) THEN 1 ELSE 0 END) AS BIGINT) AS com_nota,
+         CAST(sum(CASE WHEN coalesce(regexp_full_match(trim(NU_NOTA_LC, ' '), '{_NUM}'), false) THEN 0 ELSE 1 END) AS BIGINT) AS sem_nota
+  FROM w GROUP BY batch_year, TP_PRESENCA_LC
+UNION ALL
+SELECT batch_year, 'MT' AS materia, TP_PRESENCA_MT AS presenca, count(*) AS linhas,
+         CAST(sum(CASE WHEN coalesce(regexp_full_match(trim(NU_NOTA_MT, ' '), '{_NUM}'), false) THEN 1 ELSE 0 END) AS BIGINT) AS com_nota,
+         CAST(sum(CASE WHEN coalesce(regexp_full_match(trim(NU_NOTA_MT, ' '), '{_NUM}'), false) THEN 0 ELSE 1 END) AS BIGINT) AS sem_nota
+  FROM w GROUP BY batch_year, TP_PRESENCA_MT"""

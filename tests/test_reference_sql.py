@@ -67,6 +67,7 @@ CASES = [
     (jobs.city_school_gap, S.CITY_SCHOOL_GAP),
     (jobs.absence_by_day, S.ABSENCE_BY_DAY),
     (jobs.region_indicators_by_year, S.REGION_INDICATORS_BY_YEAR),
+    (jobs.presence_vs_scores, S.PRESENCE_VS_SCORES),
 ]
 
 
