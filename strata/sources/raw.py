@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import model as M
-from strata.operators.joins import broadcast_if_bounded
+from strata.operators.joins import DEFAULT_BROADCAST_ROWS, row_count_at_most
 from strata.operators.partitioning import ensure_min_partitions
 
 
@@ -88,7 +88,11 @@ def attach_batch_year(raw: DataFrame, deliveries: DataFrame, how: str = "left")
     proven small; otherwise a shuffle join with adaptive skew splitting copes
     with a file holding a large share of the lines.
     """
-    years = broadcast_if_bounded(file_years(deliveries))
+    years = file_years(deliveries)
+    # Deduplicating only removes rows, so the raw manifest's count bounds it
+    # (and needs no shuffle to check).
+    if row_count_at_most(deliveries, DEFAULT_BROADCAST_ROWS):
+        years = F.broadcast(years)
     joined = raw.join(years, on="source_file", how=how)
     return joined.select(*raw.columns, M.BATCH)
 
@@ -116,7 +120,9 @@ def read_raw_years(
     """
     years = [int(y) for y in years]
     deliveries = read_deliveries(spark, deliveries_path)
-    listed = broadcast_if_bounded(file_years(deliveries).where(F.col(M.BATCH).isin(years)))
+    listed = file_years(deliveries).where(F.col(M.BATCH).isin(years))
+    if row_count_at_most(deliveries, DEFAULT_BROADCAST_ROWS):
+        listed = F.broadcast(listed)
     frames = [read_layout(spark, raw_path, M.BASE_LAYOUT), read_layout(spark, wide_path, M.WIDE_LAYOUT)]
     stacked = ensure_min_partitions(stack_layouts(*frames))
     stacked = stacked.join(listed, on="source_file", how="inner").select(*stacked.columns, M.BATCH)
