@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,10 +96,10 @@ class RefreshResult:
 
 
 def _read_log(spark: SparkSession, store: LayerStore) -> list:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(store.log).collect()
-    except AnalysisException:
-        return []
+    # Appending no rows creates the log folder on a fresh base path, so the
+    # read below never fails for a missing path.
+    spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(store.log)
+    return spark.read.schema(LOG_SCHEMA).parquet(store.log).collect()
 
 
 def _append_log(spark: SparkSession, store: LayerStore, layer: str, entries: dict, run_id: str) -> None:
