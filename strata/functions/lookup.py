@@ -25,6 +25,7 @@ def _lit(x) -> Column:
 
 
 def literal_map(mapping: dict) -> Column:
+    """A literal map column holding the dictionary."""
     return F.create_map(*[_lit(x) for x in chain.from_iterable(mapping.items())])
 
 

@@ -17,11 +17,13 @@ def _col(c) -> Column:
 
 
 def round_half_even(c, decimals: int = 1) -> Column:
+    """x scaled by 10^decimals, rounded to the nearest integer with ties to even, scaled back."""
     scale = float(10**decimals)
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
 
 
 def round_half_away(c, decimals: int = 2) -> Column:
+    """x scaled by 10^decimals, rounded to the nearest integer with ties away from zero, scaled back."""
     # F.round with scale 0 rounds the double half up (away from zero) exactly:
     # a double whose shortest form ends in .5 is exactly a half.
     scale = float(10**decimals)

@@ -36,6 +36,7 @@ def coerce_integer(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 
 def all_not_null(cols: Iterable[str]) -> Column:
+    """True when every listed column is non-null."""
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()
@@ -53,6 +54,7 @@ def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
 
 
 def order_columns(order: Iterable[str], descending: bool = False) -> list[Column]:
+    """Sort keys with NULLs last, ascending or descending."""
     return [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last() for c in order]
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def order_desc_nulls_last(df: DataFrame, col: str, *then: str) -> DataFrame:
+    """Rows by ``col`` descending with NULLs last, then by ``then`` ascending."""
     return df.orderBy(F.col(col).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in then])
 
 

@@ -40,6 +40,7 @@ def baseline_value(value, order: Column) -> Column:
 
 
 def delta_baseline(value, order: Column) -> Column:
+    """Value minus the first row's value in ``order``."""
     return _col(value) - baseline_value(value, order)
 
 

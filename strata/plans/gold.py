@@ -58,6 +58,7 @@ SCHOOL_CELLS = {
 
 
 def band_ordinal(col="faixa_renda") -> Column:
+    """Declared ordinal (1 to 5) of an income band label; NULL for anything else."""
     return category_ordinal(col, M.BAND_LABELS)
 
 
@@ -115,6 +116,7 @@ def gold_school_gap(silver: DataFrame) -> DataFrame:
 
 
 def gold_school_gap_by_year(silver: DataFrame) -> DataFrame:
+    """Gold school gap computed separately for each exam year."""
     g = _school(silver.where(F.col(M.YEAR).isNotNull()), [M.YEAR, M.STATE, M.REGION])
     return g.orderBy(F.col(M.YEAR), F.col("gap_privada_publica").desc_nulls_last(), F.col(M.STATE))
 

@@ -86,6 +86,7 @@ class LayerStore:
 
 @dataclass
 class RefreshResult:
+    """What a refresh stored and measured."""
     silver: DataFrame
     gold_income: DataFrame
     gold_school: DataFrame

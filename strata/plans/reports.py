@@ -111,4 +111,5 @@ def gap_trend_chart(gold_yearly: DataFrame) -> DataFrame:
 
 
 def share_table(gold_income: DataFrame) -> DataFrame:
+    """Each band's unrounded percent share of all candidates."""
     return gold_income.select("faixa_renda", "qtd_participantes", share_of_total("qtd_participantes").alias("pct"))

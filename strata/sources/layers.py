@@ -67,6 +67,7 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stored unpartitioned table."""
     return spark.read.parquet(path)
 
 

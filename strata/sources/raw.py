@@ -55,6 +55,7 @@ def read_layout(spark: SparkSession, path: str, layout: T.StructType, required=N
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The delivery manifest, checked and conformed to its declared schema."""
     return conform(spark.read.parquet(path), M.DELIVERIES_SCHEMA, path, M.DELIVERIES_SCHEMA.fieldNames())
 
 
