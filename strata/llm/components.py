@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +48,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         now = stored(_small_star(_large_star(now)), "edges")
     roots = now.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+
+
+def smallest_connected(near: np.ndarray) -> np.ndarray:
+    """For a symmetric matrix of links, the smallest index connected to each row."""
+    label = np.arange(len(near))
+    while True:
+        least = np.minimum(np.where(near, label, len(near)).min(axis=1), label)
+        least = least[least]
+        if (least == label).all():
+            return label
+        label = least

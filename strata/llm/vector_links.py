@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.components import connected_components
+from strata.llm.components import connected_components, smallest_connected
 from strata.llm.store import stored
 
 
@@ -77,17 +77,6 @@ def _hashed(tables: int, bits: int, seed: int) -> Callable:
     return run
 
 
-def _roots(near: np.ndarray) -> np.ndarray:
-    """For a symmetric matrix of links, the smallest index connected to each row."""
-    label = np.arange(len(near))
-    while True:
-        least = np.minimum(np.where(near, label, len(near)).min(axis=1), label)
-        least = least[least]
-        if (least == label).all():
-            return label
-        label = least
-
-
 def _compared(cosine: float) -> Callable:
     """Links within the buckets of one group: their number per vector, and a forest that spans them."""
 
@@ -128,7 +117,7 @@ def _compared(cosine: float) -> Callable:
                 linked = np.flatnonzero(near.any(axis=1))
                 if len(linked):
                     near, rows = near[np.ix_(linked, linked)], rows[linked]
-                    out.append((ids[rows], near @ weight[rows], ids[rows][_roots(near)]))
+                    out.append((ids[rows], near @ weight[rows], ids[rows][smallest_connected(near)]))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, dtype=np.int64)] * 3
         return pa.table(dict(zip(("vec_id", "n", "root"), map(pa.array, columns))))
 
