@@ -1,11 +1,10 @@
 """Aggregation operators.
 
-Means are taken over exact sums whenever the values allow, so that a mean
-does not depend on how rows are split into partitions: a floating-point sum
-does, and a last-bit difference can flip a later rounding tie. Each value is
-rounded to integer millionths (exact for data with up to six decimals) and
-the integers are summed as decimals; values too large for that fall back to
-the double sum.
+Means are taken over exact sums, so that a mean does not depend on how rows are
+split into partitions: a plain floating-point sum does, and a last-bit
+difference can flip a later rounding tie. Each value is split into integer
+millionths, summed as decimals, and a remainder, summed as a double. The
+remainder is zero for data with up to six decimals.
 """
 
 from __future__ import annotations
@@ -24,32 +23,26 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _units(x: Column) -> Column:
-    """The value in integer millionths as a long; NULL when out of range."""
-    return F.rint(x * F.lit(float(UNITS_PER_ONE))).try_cast("long")
+def _split(x: Column) -> tuple[Column, Column]:
+    """Integer millionths of the value, and what they leave of it (all of it when out of range)."""
+    units = F.coalesce(F.rint(x * F.lit(float(UNITS_PER_ONE))).try_cast("long"), F.lit(0).cast("long"))
+    return F.when(x.isNotNull(), units).cast(_UNIT_SUM), x - units.cast("double") / F.lit(float(UNITS_PER_ONE))
 
 
 def exact_mean(c) -> Column:
     """Aggregate mean of a double column that is reproducible across partitionings."""
     x = _col(c)
-    units = _units(x)
-    n = F.count(x)
-    exact = F.when(
-        F.count(units) == n, F.try_sum(units.cast(_UNIT_SUM)).cast("double") / F.lit(float(UNITS_PER_ONE))
-    )
-    return F.try_divide(F.coalesce(exact, F.sum(x)), n.cast("double"))
+    units, rest = _split(x)
+    total = F.sum(units).cast("double") / F.lit(float(UNITS_PER_ONE)) + F.sum(rest)
+    return F.try_divide(total, F.count(x).cast("double"))
 
 
 def exact_mean_over(c, w: WindowSpec) -> Column:
     """Window mean with the same exact-sum rule (for the small report tables)."""
     x = _col(c)
-    units = _units(x)
-    n = F.count(x).over(w)
-    exact = F.when(
-        F.count(units).over(w) == n,
-        F.sum(units.cast(_UNIT_SUM)).over(w).cast("double") / F.lit(float(UNITS_PER_ONE)),
-    )
-    return F.try_divide(F.coalesce(exact, F.sum(x).over(w)), n.cast("double"))
+    units, rest = _split(x)
+    total = F.sum(units).over(w).cast("double") / F.lit(float(UNITS_PER_ONE)) + F.sum(rest).over(w)
+    return F.try_divide(total, F.count(x).over(w).cast("double"))
 
 
 def grouped_means(
@@ -140,12 +133,21 @@ def least_squares(df: DataFrame, key: str, x: str, y: str) -> DataFrame:
     than two distinct x the line is undefined (NULL); R² is NULL when y does
     not vary.
     """
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    px, py = F.when(both, F.col(x)), F.when(both, F.col(y))
     agg = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
-        F.regr_intercept(F.col(y), F.col(x)).alias("intercepto"),
-        F.regr_slope(F.col(y), F.col(x)).alias("inclinacao"),
-        F.corr(F.col(x), F.col(y)).alias("_r"),
-        F.var_pop(F.col(y)).alias("_vy"),
+        F.covar_pop(px, py).alias("_xy"),
+        F.var_pop(px).alias("_xx"),
+        F.var_pop(py).alias("_yy"),
+        F.avg(px).alias("_x"),
+        F.avg(py).alias("_y"),
+    )
+    slope = F.try_divide("_xy", "_xx")
+    return agg.select(
+        key,
+        "n",
+        (F.col("_y") - slope * F.col("_x")).alias("intercepto"),
+        slope.alias("inclinacao"),
+        F.try_divide(F.col("_xy") * F.col("_xy"), F.col("_xx") * F.col("_yy")).alias("r2"),
     )
-    r2 = F.when(F.col("inclinacao").isNotNull() & (F.col("_vy") > 0), F.col("_r") * F.col("_r"))
-    return agg.select(key, "n", "intercepto", "inclinacao", r2.alias("r2"))

@@ -71,5 +71,5 @@ def share_of_total_rounded(value, decimals: int = 1) -> Column:
     total = F.sum(_col(value)).over(Window.partitionBy()).cast("decimal(38,0)")
     num = F.lit(2 * scale).cast("decimal(38,0)") * n + total
     den = F.lit(2).cast("decimal(38,0)") * total
-    units = F.when(total > 0, F.floor(num / den))
+    units = F.when(total > 0, F.call_function("div", num, den))
     return units.cast("double") / F.lit(float(10**decimals))

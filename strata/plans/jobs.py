@@ -36,7 +36,7 @@ from strata.operators.windows import (
 from strata.plans import gold as G
 from strata.plans import reports as R
 from strata.plans.bronze import bronze_transform
-from strata.plans.quality import layer_checks
+from strata.plans.quality import Thresholds
 from strata.plans.refresh import (
     LayerStore,
     RawInput,
@@ -305,14 +305,18 @@ def silver_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = new_run_dir(spark, "quarantine")
     rejects = silver_rejects(raw_lines(spark, sf_dir))
     write_partitioned(rejects, out)
-    return read_layer(spark, out).select(*rejects.columns)
+    return read_layer(spark, out, schema=rejects.schema).select(*rejects.columns)
 
 
 def silver_stored(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Silver stored per batch year and read back."""
-    out = new_run_dir(spark, "silver")
-    write_partitioned(silver_rows(spark, sf_dir), out)
-    return read_layer(spark, out)
+    """Silver stored per batch year and read back; retention per batch year is stored beside it."""
+    store = LayerStore(new_run_dir(spark, "layers"))
+    lines = raw_lines(spark, sf_dir)
+    rows = silver_transform(lines)
+    write_partitioned(rows, store.silver)
+    silver = read_layer(spark, store.silver, schema=rows.schema)
+    write_table(retention(lines, silver), store.retention)
+    return silver
 
 
 def silver_rewrite_year(spark: SparkSession, sf_dir: str, year: int = 2022) -> DataFrame:
@@ -397,6 +401,28 @@ def yearly_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return G.gold_yearly_gaps(silver_rows(spark, sf_dir))
 
 
+def _replaced(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """Store a Gold table in place of the previous one; return it as stored."""
+    path = LayerStore(new_run_dir(spark, "layers")).gold(name)
+    write_table(table, path)
+    return read_table(spark, path)
+
+
+def income_scores_stored(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The Gold income table, written and read back."""
+    return _replaced(spark, M.GOLD_INCOME, income_scores(spark, sf_dir))
+
+
+def school_gap_stored(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The Gold school gap table, written and read back."""
+    return _replaced(spark, M.GOLD_SCHOOL, school_gap(spark, sf_dir))
+
+
+def yearly_gaps_stored(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The Gold table of yearly gaps, written and read back."""
+    return _replaced(spark, M.GOLD_YEARLY, yearly_gaps(spark, sf_dir))
+
+
 def income_scores_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gold income scores computed separately for each exam year."""
     return G.gold_income_scores_by_year(silver_rows(spark, sf_dir))
@@ -646,15 +672,6 @@ def reprocess_late_year(spark: SparkSession, sf_dir: str, year: int = 2023) -> D
 
 
 def quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Refresh all years, then report every layer check with its threshold."""
-    src = _raw_input(sf_dir)
-    base = new_run_dir(spark, "layers")
-    result = layered_refresh(spark, src, base)
-    store = LayerStore(base)
-    return layer_checks(
-        src.lines(spark, M.DEFAULT_YEARS),
-        read_layer(spark, store.bronze),
-        result.silver,
-        result.gold_income,
-    )
+    """Refresh all years behind the quality gate, and report every layer check with its threshold."""
+    return layered_refresh(spark, _raw_input(sf_dir), new_run_dir(spark, "layers"), thresholds=Thresholds()).checks
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from strata import model as M
 from strata.operators.clean import keep_first
 from strata.operators.ingest import batch_fingerprint, ingestion_time
+from strata.operators.joins import broadcast_if_bounded
 from strata.plans.bronze import bronze_transform
 from strata.plans.gold import gold_income_scores, gold_school_gap, gold_yearly_gaps
 from strata.plans.quality import Thresholds, enforce, layer_checks
@@ -80,6 +81,14 @@ class LayerStore:
     def log(self) -> str:
         return f"{self.base.rstrip('/')}/_refresh_log"
 
+    @property
+    def retention(self) -> str:
+        return f"{self.base.rstrip('/')}/retention"
+
+    @property
+    def checks(self) -> str:
+        return f"{self.base.rstrip('/')}/checks"
+
     def gold(self, name: str) -> str:
         return f"{self.base.rstrip('/')}/gold/{name}"
 
@@ -94,6 +103,7 @@ class RefreshResult:
     retention: DataFrame
     redone: dict[str, list[int]]
     written: dict[str, dict[int, int]] = field(default_factory=dict)
+    checks: DataFrame | None = None
 
 
 def _read_log(spark: SparkSession, store: LayerStore) -> list:
@@ -112,7 +122,8 @@ def _append_log(spark: SparkSession, store: LayerStore, layer: str, entries: dic
 def completed_years(spark: SparkSession, store: LayerStore, prints: dict[int, tuple]) -> dict[str, set[int]]:
     """Years whose Bronze and Silver were completely written from the current input.
 
-    A layer of a year is complete when its latest log entry carries the
+    A write is logged when it starts, without a fingerprint, and when it ends;
+    a layer of a year is complete when its latest log entry carries the
     year's current fingerprint; Silver also has to be newer than Bronze.
     The log holds a few rows per run and year, so it is read on the driver.
     """
@@ -195,6 +206,7 @@ def layered_refresh(
             ingestion_time(),
             fingerprints={y: prints[y][0] for y in bronze_todo},
         )
+        _append_log(spark, store, "bronze", {y: ("", 0) for y in bronze_todo}, run_id)
         written["bronze"] = write_partitioned(bronze, store.bronze, years=bronze_todo)
         _append_log(spark, store, "bronze", {y: prints[y] for y in bronze_todo}, run_id)
         redone["bronze"] = bronze_todo
@@ -204,6 +216,7 @@ def layered_refresh(
     silver_todo = [y for y in years if y not in done["silver"] or y in bronze_todo]
     if silver_todo:
         silver = silver_transform(read_layer(spark, store.bronze, silver_todo))
+        _append_log(spark, store, "silver", {y: ("", 0) for y in silver_todo}, run_id)
         written["silver"] = write_partitioned(silver, store.silver, years=silver_todo)
         _append_log(spark, store, "silver", {y: prints[y] for y in silver_todo}, run_id)
         redone["silver"] = silver_todo
@@ -212,14 +225,19 @@ def layered_refresh(
 
     stored_bronze = read_layer(spark, store.bronze, years)
     stored_silver = read_layer(spark, store.silver, years)
-    kept = retention(stored_bronze, stored_silver)
+    write_table(retention(stored_bronze, stored_silver), store.retention)
+    kept = read_table(spark, store.retention)
     gold_input = read_layer(spark, store.silver) if gold_over_stored else stored_silver
+    checks = None
     if thresholds is not None:
-        enforce(layer_checks(lines, stored_bronze, stored_silver, gold_income_scores(stored_silver), thresholds))
+        write_table(
+            layer_checks(lines, stored_bronze, stored_silver, gold_income_scores(stored_silver), thresholds), store.checks
+        )
+        checks = enforce(read_table(spark, store.checks))
     g1, g2, g3 = write_gold(gold_input, store)
     if after_layer:
         after_layer("gold", years)
-    return RefreshResult(stored_silver, g1, g2, g3, kept, redone, written)
+    return RefreshResult(stored_silver, g1, g2, g3, kept, redone, written, checks)
 
 
 def reprocess_year(spark: SparkSession, source: RawInput, base_path: str, year: int, source_tag: str = "sintetico_dev") -> RefreshResult:
@@ -233,19 +251,27 @@ def reprocess_year(spark: SparkSession, source: RawInput, base_path: str, year:
 def merge_corrections(spark: SparkSession, silver_path: str, new_lines: DataFrame) -> DataFrame:
     """Upsert later lines into stored Silver: each key holds its latest valid row.
 
-    Only batch years that received lines are rewritten. Invalid lines never
-    replace or delete a stored row. The merged years are checkpointed to the
-    shared checkpoint folder before overwriting, since they read the very
-    partitions they replace.
+    Only batch years that received lines are rewritten, the null year of
+    unlisted files included. Invalid lines never replace or delete a stored
+    row. Stored rows whose key received no line pass through without a shuffle
+    as long as the new keys are few enough to broadcast. The merged years are
+    checkpointed to the shared checkpoint folder before overwriting, since they
+    read the very partitions they replace.
     """
-    years = [r[M.BATCH] for r in new_lines.select(M.BATCH).distinct().collect() if r[M.BATCH] is not None]
-    if not years:
+    batches = [r[M.BATCH] for r in new_lines.select(M.BATCH).distinct().collect()]
+    if not batches:
         return read_layer(spark, silver_path)
-    valid = type_raw(new_lines.where(F.col(M.BATCH).isin(years) & raw_complete() & raw_status_valid()))
+    years = [y for y in batches if y is not None]
+    valid = type_raw(new_lines.where(raw_complete() & raw_status_valid()))
     incoming = enrich(keep_first(valid, [M.BATCH, M.ID], M.DELIVERY_ORDER, descending=True))
-    stored = read_layer(spark, silver_path, years)
-    both = stored.unionByName(incoming.select(*[c for c in stored.columns if c in incoming.columns]), allowMissingColumns=True)
-    merged = keep_first(both, [M.BATCH, M.ID], M.DELIVERY_ORDER, descending=True).select(*stored.columns)
-    merged = merged.checkpoint(eager=True)
+    stored = read_layer(spark, silver_path)
+    touched = F.col(M.BATCH).isin(years)
+    stored = stored.where(touched | F.col(M.BATCH).isNull() if None in batches else touched)
+    incoming = incoming.select(*[c for c in stored.columns if c in incoming.columns]).checkpoint(eager=True)
+    keys = broadcast_if_bounded(incoming.select(F.col(M.BATCH).alias("_batch"), F.col(M.ID).alias("_id")))
+    same = stored[M.BATCH].eqNullSafe(F.col("_batch")) & stored[M.ID].eqNullSafe(F.col("_id"))
+    met = stored.join(keys, same, "left_semi").unionByName(incoming, allowMissingColumns=True)
+    latest = keep_first(met, [M.BATCH, M.ID], M.DELIVERY_ORDER, descending=True).select(*stored.columns)
+    merged = stored.join(keys, same, "left_anti").unionByName(latest).checkpoint(eager=True)
     write_partitioned(merged, silver_path, years=years)
     return read_layer(spark, silver_path)

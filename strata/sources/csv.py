@@ -127,7 +127,9 @@ def read_csv_deliveries(
                 .option("mode", "PERMISSIVE")
                 .csv(pattern)
             )
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             continue  # none of the group's announced files arrived
         parts.append(with_line_numbers(df))
     if not parts:

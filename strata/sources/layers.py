@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata import model as M
 
@@ -53,9 +54,19 @@ def write_partitioned(
     return counts
 
 
-def read_layer(spark: SparkSession, path: str, years: Iterable[int] | None = None, partition_col: str = M.BATCH):
-    """A stored partitioned layer, pruned to ``years`` when given."""
-    df = spark.read.option("basePath", path).parquet(path)
+def read_layer(
+    spark: SparkSession,
+    path: str,
+    years: Iterable[int] | None = None,
+    partition_col: str = M.BATCH,
+    schema: T.StructType | None = None,
+) -> DataFrame:
+    """A stored partitioned layer, pruned to ``years`` when given.
+
+    With the ``schema`` it was written in, a layer without any rows reads as an empty table.
+    """
+    reader = spark.read.option("basePath", path)
+    df = (reader.schema(schema) if schema is not None else reader).parquet(path)
     if years is not None:
         df = df.where(F.col(partition_col).isin([int(y) for y in years]))
     return df

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from strata import model as M
 from strata.operators.joins import DEFAULT_BROADCAST_ROWS, row_count_at_most
-from strata.operators.partitioning import ensure_min_partitions
 
 
 def check_columns(available: Iterable[str], required: Iterable[str], what: str) -> None:
@@ -30,15 +29,15 @@ def conform(df: DataFrame, layout: T.StructType, what: str, required=None) -> Da
     """Check required columns, then give every declared column its declared type.
 
     Columns keep the table's own order; declared columns the table lacks come
-    last as NULL; undeclared columns are dropped.
+    last as NULL; undeclared columns are kept as delivered.
     """
     required = list(required) if required is not None else M.RAW_COLUMNS + M.PROVENANCE_COLUMNS
     check_columns(df.columns, required, what)
     by_name = {f.name: f for f in layout.fields}
-    ordered = [c for c in df.columns if c in by_name] + [f.name for f in layout.fields if f.name not in df.columns]
+    ordered = df.columns + [f.name for f in layout.fields if f.name not in df.columns]
     return df.select(
         *[
-            (F.col(c) if c in df.columns else F.lit(None)).cast(by_name[c].dataType).alias(c)
+            (F.col(c) if c in df.columns else F.lit(None)).cast(by_name[c].dataType).alias(c) if c in by_name else F.col(f"`{c}`")
             for c in ordered
         ]
     )
@@ -103,7 +102,7 @@ def stacked_raw(spark: SparkSession, raw_path: str, wide_path: str, deliveries_p
     base = read_layout(spark, raw_path, M.BASE_LAYOUT)
     wide = read_layout(spark, wide_path, M.WIDE_LAYOUT)
     deliveries = read_deliveries(spark, deliveries_path)
-    return attach_batch_year(ensure_min_partitions(stack_layouts(base, wide)), deliveries)
+    return attach_batch_year(stack_layouts(base, wide), deliveries)
 
 
 def read_raw_years(
@@ -125,6 +124,6 @@ def read_raw_years(
     if row_count_at_most(deliveries, DEFAULT_BROADCAST_ROWS):
         listed = F.broadcast(listed)
     frames = [read_layout(spark, raw_path, M.BASE_LAYOUT), read_layout(spark, wide_path, M.WIDE_LAYOUT)]
-    stacked = ensure_min_partitions(stack_layouts(*frames))
+    stacked = stack_layouts(*frames)
     stacked = stacked.join(listed, on="source_file", how="inner").select(*stacked.columns, M.BATCH)
     return stacked.select(*M.STACKED_COLUMNS, M.BATCH)

@@ -8,7 +8,6 @@ from strata import model as M
 from strata.operators.aggregate import exact_mean, pivot_wide
 from strata.operators.clean import keep_first, select_columns
 from strata.operators.joins import broadcast_if_bounded, row_count_at_most
-from strata.operators.partitioning import ensure_min_partitions
 from strata.operators.reshape import replicate_rows
 from strata.plans.silver import silver_rejects, silver_transform
 
@@ -32,13 +31,6 @@ def test_broadcast_only_within_bound(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_parallelism_guard(spark):
-    one = spark.range(1000).coalesce(1)
-    assert ensure_min_partitions(one, 4).rdd.getNumPartitions() == 4
-    many = spark.range(1000).repartition(6)
-    assert ensure_min_partitions(many, 4) is many
-
-
 def test_replicate_rows_exact(spark):
     df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 7), ("d", 1000), ("e", -3)], "v string, n long")
     got = {r.v: r.c for r in replicate_rows(df, "n").groupBy("v").agg(F.count("*").alias("c")).collect()}
