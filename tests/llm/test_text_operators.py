@@ -218,7 +218,8 @@ def test_language_network_gradients_and_accuracy(spark):
         net.weights[name][place] = before
         assert (sides[0] - sides[1]) / 2e-2 == pytest.approx(gradient[place], rel=0.05, abs=1e-4)
     vowels = {"x": "aeiou", "y": "äöüß"}
-    rows = [(i, "".join(random.Random(i).choice("bdg" + vowels[name]) for _ in range(200)), name) for i in range(80) for name in vowels]
+    rng = random.Random(6)
+    rows = [(i, "".join(rng.choices("bdg" + vowels[name], k=200)), name) for i in range(80) for name in vowels]
     docs = spark.createDataFrame([*rows, (90, None, None), (91, "12 !", None)], "doc_id long, text string, lang string")
     rule = language.LanguageRule(steps=150, batch=64)
     found = {r.doc_id: r.lang_pred for r in predict_language(docs.where("lang = 'x' or lang is null"), docs.where("doc_id < 40"), rule).collect()}
