@@ -101,19 +101,19 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
 
 
-def _local_counts(rule: ShingleRule, held: int = 8_000_000, least: int = 2) -> Callable:
-    """Count words and shingles within runs of `held` words; counts under `least` are not worth a row."""
-
-    def counted(kind: int, parts: list[np.ndarray]) -> pa.RecordBatch:
-        keys = np.sort(np.concatenate(parts))
-        at = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        n = np.diff(np.append(at, len(keys)))
-        many = n >= least
+def _local_counts(rule: ShingleRule, held: int = 4_000_000) -> Callable:
+    """Count words and shingles within runs of about `held` words; those met once are not worth a row."""
+
+    def counted(kind: int, keys: np.ndarray) -> pa.RecordBatch:
+        keys.sort()
+        same = np.concatenate(([False], keys[1:] == keys[:-1], [False]))
+        first = np.flatnonzero(same[1:] & ~same[:-1])
+        last = np.flatnonzero(same[:-1] & ~same[1:])
         return pa.record_batch(
             {
-                "kind": pa.array(np.full(many.sum(), kind, dtype=np.int32)),
-                "key": pa.array(keys[at[many]].view(np.int64)),
-                "n": pa.array(n[many].astype(np.int64)),
+                "kind": pa.array(np.full(len(first), kind, dtype=np.int32)),
+                "key": pa.array(keys[first].view(np.int64)),
+                "n": pa.array(last - first + 1),
             }
         )
 
@@ -124,12 +124,12 @@ def _local_counts(rule: ShingleRule, held: int = 8_000_000, least: int = 2) -> C
                 if len(words := find_words(data, offsets, rule.words).keys):
                     parts.append(words)
                 if sum(map(len, parts)) >= held:
-                    yield counted(1, parts)
-                    yield counted(rule.size, [shingle_keys(p, rule.size) for p in parts])
+                    yield counted(1, np.concatenate(parts))
+                    yield counted(rule.size, np.concatenate([shingle_keys(p, rule.size) for p in parts]))
                     parts = []
         if parts:
-            yield counted(1, parts)
-            yield counted(rule.size, [shingle_keys(p, rule.size) for p in parts])
+            yield counted(1, np.concatenate(parts))
+            yield counted(rule.size, np.concatenate([shingle_keys(p, rule.size) for p in parts]))
 
     return run
 
