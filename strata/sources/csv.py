@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import model as M
-from strata.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, row_count_at_most
+from strata.operators.joins import broadcast_if_bounded
 from strata.sources.raw import check_columns, stack_layouts
 
 # Column order of the two delivered CSV layouts (header names, all text).
@@ -94,13 +94,15 @@ def read_csv_deliveries(
     sep: str = ",",
     encoding: str = "UTF-8",
     layouts: dict[str, T.StructType] = CSV_LAYOUTS,
+    files_per_read: int = 10_000,
 ) -> DataFrame:
     """Lines of the requested years' delivered CSV files, stacked by name.
 
     Only files listed in the manifest for those years are read; an announced
     file that never arrived is simply absent. Every field stays text exactly
     as delivered ('2022.0', ' 512.3', 'nan' survive); an unquoted empty field
-    is NULL. Delivery time and batch year come from the manifest.
+    is NULL. Delivery time and batch year come from the manifest, which may be of
+    any length: a year's files are read ``files_per_read`` at a time.
     """
     for name, layout in layouts.items():
         check_columns(layout.fieldNames(), M.RAW_COLUMNS, f"declared {name} layout")
@@ -108,15 +110,19 @@ def read_csv_deliveries(
     manifest = deliveries.where(F.col("exam_year").isin(years)).select(
         "source_file", "exam_year", "layout", "delivered_at"
     )
-    if not row_count_at_most(manifest, DEFAULT_BROADCAST_ROWS):
-        raise ValueError("delivery manifest too large to plan per-file reads; split the run by years")
-    groups: dict[tuple[int, str], list[str]] = {}
-    for r in manifest.collect():
-        groups.setdefault((r["exam_year"], r["layout"]), []).append(r["source_file"])
+    # One row per read, not per file; a read lists its own files once more when it is planned.
+    number = F.row_number().over(Window.partitionBy("exam_year", "layout").orderBy("source_file")) - 1
+    reads = (
+        manifest.select("exam_year", "layout", "source_file").distinct()
+        .withColumn("part", F.floor(number / files_per_read))
+        .groupBy("exam_year", "layout", "part")
+        .agg(F.sort_array(F.collect_list("source_file")).alias("names"))
+        .orderBy("exam_year", "layout", "part")
+    )
     parts = []
-    for (year, layout_name), names in sorted(groups.items()):
-        schema = layouts[layout_name]
-        pattern = f"{folder.rstrip('/')}/{{{','.join(_glob_escape(n) for n in sorted(names))}}}"
+    for read in reads.toLocalIterator():
+        schema, names = layouts[read["layout"]], read["names"]
+        pattern = f"{folder.rstrip('/')}/{{{','.join(map(_glob_escape, names))}}}"
         try:
             df = (
                 spark.read.schema(schema)
@@ -130,7 +136,7 @@ def read_csv_deliveries(
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
-            continue  # none of the group's announced files arrived
+            continue  # none of these announced files arrived
         parts.append(with_line_numbers(df))
     if not parts:
         empty = spark.createDataFrame([], M.WIDE_LAYOUT)

@@ -6,11 +6,11 @@ with every key it has seen and a micro-batch only touches its own keys. The
 kept rows go to the Parquet file sink, which commits each micro-batch exactly
 once.
 
-Validity is tested on the raw text before the state; within a micro-batch a
-per-partition pre-reduction keeps only the first line per key in delivery
-order, so repeated copies of a line are cut down before the shuffle to the
-stateful operator; that operator then picks the first line of each new key
-chunk by chunk, without holding a whole group in memory. Typing and
+Validity is tested on the raw text before the state; each Arrow batch is first
+reduced to the first line per key in delivery order, so repeated copies of a
+line are cut down before the shuffle to the stateful operator; that operator
+then picks the first line of each new key chunk by chunk. Neither step holds
+more than one batch and one line in memory. Typing and
 enrichment follow the state, on the kept rows only.
 """
 
@@ -42,15 +42,8 @@ def _pandas_steps(order: list[str], key: list[str]):
     def first_per_key(pdf: pd.DataFrame) -> pd.DataFrame:
         return pdf.sort_values(order, kind="mergesort").drop_duplicates(subset=key, keep="first")
 
-    def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            part = first_per_key(pdf)
-            kept = part if kept is None else first_per_key(pd.concat([kept, part], ignore_index=True))
-        if kept is not None:
-            yield kept
+    def reduce_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (first_per_key(pdf) for pdf in batches if not pdf.empty)
 
     def keep_new_key(group_key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
@@ -67,7 +60,7 @@ def _pandas_steps(order: list[str], key: list[str]):
             state.update((True,))
             yield best
 
-    return reduce_partition, keep_new_key
+    return reduce_batches, keep_new_key
 
 
 def stateful_silver_stream(
@@ -89,8 +82,8 @@ def stateful_silver_stream(
         M.BATCH, F.coalesce(F.col(M.BATCH), F.lit(NO_YEAR))
     )
     schema = valid.schema
-    reduce_partition, keep_new_key = _pandas_steps(list(M.DELIVERY_ORDER), list(KEY))
-    reduced = valid.mapInPandas(reduce_partition, schema)
+    reduce_batches, keep_new_key = _pandas_steps(list(M.DELIVERY_ORDER), list(KEY))
+    reduced = valid.mapInPandas(reduce_batches, schema)
     kept = reduced.groupBy(*KEY).applyInPandasWithState(
         keep_new_key, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

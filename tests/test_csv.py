@@ -75,3 +75,11 @@ def test_csv_header_must_match_layout(spark, delivered):
         f.write(",".join(swapped) + "\n2021,2021000000000001,SP,2,B,1,1,1,1,1,1\n")
     with pytest.raises(Exception, match="(?i)header"):
         read_csv_deliveries(spark, folder, manifest, years=[2021]).collect()
+
+
+def test_files_read_one_at_a_time_give_the_same_lines(spark, delivered):
+    folder, manifest = delivered
+    whole = read_csv_deliveries(spark, folder, manifest)
+    single = read_csv_deliveries(spark, folder, manifest, files_per_read=1)
+    assert single.columns == whole.columns
+    assert sorted(map(repr, single.collect())) == sorted(map(repr, whole.collect()))
