@@ -140,6 +140,7 @@ STATE_REGIONS = {uf: region for region, states in REGION_STATES.items() for uf i
 GOLD_INCOME = "gold_nota_media_por_renda"
 GOLD_SCHOOL = "gold_publica_vs_privada_uf"
 GOLD_YEARLY = "gold_evolucao_gap_anual"
+GOLD_CITY = "gold_recursos_por_municipio"
 DEFAULT_YEARS = (2021, 2022, 2023)
 
 

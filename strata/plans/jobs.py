@@ -33,6 +33,7 @@ from strata.operators.windows import (
     group_mean,
     rank_desc,
 )
+from strata.plans import analyses as A
 from strata.plans import gold as G
 from strata.plans import reports as R
 from strata.plans.bronze import bronze_transform
@@ -58,6 +59,7 @@ from strata.plans.silver import (
 from strata.session import new_run_dir
 from strata.sources.layers import read_layer, read_table, scan_parquet_sql, write_partitioned, write_table
 from strata.sources.raw import attach_batch_year, read_deliveries, read_layout, stack_layouts, stacked_raw
+from strata.sources.text_lines import load_lines
 
 # Cutoff used by the jobs that replay an earlier state of the deliveries.
 REPLAY_CUTOFF = "2023-06-01"
@@ -134,6 +136,19 @@ def bronze_rewrite_year(spark: SparkSession, sf_dir: str, year: int = 2022) -> D
     return read_layer(spark, out)
 
 
+def text_files_loaded(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text files with headers of their own, landed as Bronze; Silver and the broken lines are stored beside it."""
+    store = LayerStore(new_run_dir(spark, "layers"))
+    loaded = load_lines(spark.read.parquet(f"{sf_dir.rstrip('/')}/exam_csv_lines.parquet"))
+    write_partitioned(loaded.rows, store.bronze)
+    write_partitioned(loaded.rejected, store.quarantine)
+    bronze = read_layer(spark, store.bronze, schema=loaded.rows.schema)
+    # These files come without a delivery time: file and line decide which line of a candidate is first.
+    undated = bronze.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
+    write_partitioned(silver_transform(undated), store.silver)
+    return bronze
+
+
 def delivery_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per file: declared against received lines; missing, unlisted or mismatched."""
     lines = stack_layouts(base_lines(spark, sf_dir), wide_lines(spark, sf_dir))
@@ -558,6 +573,35 @@ def school_gap_by_path(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- analyses
+
+
+def candidate_places(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each candidate's rank and percentile by mean score, in the batch year and in its state."""
+    return A.candidate_standing(silver_rows(spark, sf_dir))
+
+
+def school_gap_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per exam year: the school gap in mathematics, split into income mix and the rest."""
+    return A.school_gap_decomposition(silver_rows(spark, sf_dir))
+
+
+def unlisted_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raw state, income and school codes that the dictionaries lack, per batch year."""
+    return A.unknown_codes(raw_lines(spark, sf_dir))
+
+
+def city_resources_stored(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gold table of exam cities: candidates' mean beside the census of their schools; written and read back."""
+    census = spark.read.parquet(f"{sf_dir.rstrip('/')}/school_census.parquet")
+    return _replaced(spark, M.GOLD_CITY, A.city_resources(silver_rows(spark, sf_dir), census))
+
+
+def candidate_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Dated versions of every candidate's valid results."""
+    return A.result_history(raw_lines(spark, sf_dir))
+
+
 # ---------------------------------------------------------------- reports
 
 

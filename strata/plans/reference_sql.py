@@ -575,3 +575,82 @@ SELECT batch_year, 'MT' AS materia, TP_PRESENCA_MT AS presenca, count(*) AS linh
          CAST(sum(CASE WHEN coalesce(regexp_full_match(trim(NU_NOTA_MT, ' '), '{_NUM}'), false) THEN 1 ELSE 0 END) AS BIGINT) AS com_nota,
          CAST(sum(CASE WHEN coalesce(regexp_full_match(trim(NU_NOTA_MT, ' '), '{_NUM}'), false) THEN 0 ELSE 1 END) AS BIGINT) AS sem_nota
   FROM w GROUP BY batch_year, TP_PRESENCA_MT"""
+
+# Each candidate's rank and percentile by rounded mean, in the batch year and in its state.
+CANDIDATE_PLACES = f"""{_SILVER_WITH},
+t AS (SELECT batch_year, numero_inscricao, uf, {_r_away(_MEAN5, 2)} AS nota_media FROM silver),
+p AS (SELECT *, rank() OVER (PARTITION BY batch_year ORDER BY nota_media DESC) AS posicao,
+         rank() OVER (PARTITION BY batch_year ORDER BY nota_media) - 1 AS lower_all,
+         count(*) OVER (PARTITION BY batch_year) AS n_all,
+         rank() OVER (PARTITION BY batch_year, uf ORDER BY nota_media DESC) AS rank_uf,
+         rank() OVER (PARTITION BY batch_year, uf ORDER BY nota_media) - 1 AS lower_uf,
+         count(*) OVER (PARTITION BY batch_year, uf) AS n_uf FROM t)
+SELECT batch_year, numero_inscricao, uf, nota_media, posicao, 100.0::DOUBLE * lower_all / n_all AS percentil,
+       CASE WHEN uf IS NOT NULL THEN rank_uf END AS posicao_uf,
+       CASE WHEN uf IS NOT NULL THEN 100.0::DOUBLE * lower_uf / n_uf END AS percentil_uf FROM p"""
+
+# Per exam year: the school gap in mathematics, from the rows themselves, and its two parts.
+SCHOOL_GAP_PARTS = f"""{_SILVER_WITH},
+s AS (SELECT ano, faixa_renda, tipo_escola = '{M.PRIVATE}' AS priv, nota_matematica AS x FROM silver
+      WHERE ano IS NOT NULL AND tipo_escola IN ('{M.PRIVATE}', '{M.PUBLIC}') AND faixa_renda <> '{M.NOT_STATED}'),
+both_types AS (SELECT ano, faixa_renda FROM s GROUP BY ALL HAVING count(DISTINCT priv) = 2),
+u AS (SELECT s.* FROM s JOIN both_types USING (ano, faixa_renda)),
+years AS (SELECT ano, count(*) AS n, avg(x) FILTER (priv) - avg(x) FILTER (NOT priv) AS gap,
+                 count(*) FILTER (priv) AS np, count(*) FILTER (NOT priv) AS nq FROM u GROUP BY ano),
+b AS (SELECT ano, faixa_renda, avg(x) FILTER (priv) AS mp, avg(x) FILTER (NOT priv) AS mq,
+             count(*) FILTER (priv) AS bp, count(*) FILTER (NOT priv) AS bq FROM u GROUP BY ALL)
+SELECT ano, any_value(n) AS qtd_participantes, any_value(gap) AS gap_total,
+       sum((bp / np - bq / nq) * (mp + mq) / 2) AS gap_por_renda,
+       sum((mp - mq) * (bp / np + bq / nq) / 2) AS gap_por_escola
+FROM b JOIN years USING (ano) GROUP BY ano"""
+
+
+def _in(values) -> str:
+    return "(" + ", ".join(f"'{v}'" for v in values) + ")"
+
+
+# Raw state, income and school codes outside the dictionaries, per batch year.
+UNLISTED_CODES = f"""WITH {_LINES},
+c AS (
+  SELECT batch_year, delivered_at, 'SG_UF_PROVA' AS campo, SG_UF_PROVA AS codigo FROM lines WHERE SG_UF_PROVA NOT IN {_in(M.STATE_REGIONS)}
+  UNION ALL SELECT batch_year, delivered_at, 'Q006', Q006 FROM lines WHERE Q006 NOT IN {_in(M.INCOME_DESCRIPTIONS)}
+  UNION ALL SELECT batch_year, delivered_at, 'TP_ESCOLA', TP_ESCOLA FROM lines
+            WHERE TP_ESCOLA IS NOT NULL AND coalesce({_whole('TP_ESCOLA')} NOT IN (1, 2, 3), true)
+),
+g AS (SELECT batch_year, campo, codigo, count(*) AS linhas, min(delivered_at) AS primeira_entrega FROM c GROUP BY ALL)
+SELECT batch_year, campo, codigo, linhas,
+       100.0::DOUBLE * linhas / (SELECT count(*) FROM lines l WHERE l.batch_year IS NOT DISTINCT FROM g.batch_year) AS pct_linhas,
+       primeira_entrega,
+       CASE WHEN batch_year IS NOT NULL THEN NOT EXISTS (
+         SELECT 1 FROM g e WHERE e.campo = g.campo AND e.codigo = g.codigo AND e.batch_year < g.batch_year) END AS novo
+FROM g"""
+
+# Per exam city and batch year: candidates' mean beside the latest census of the city's schools.
+CITY_RESOURCES = f"""{_SILVER_WITH},
+c AS (SELECT batch_year, CO_MUNICIPIO_PROVA, count(*) AS qtd_participantes, avg({_MEAN5}) AS nota_media
+      FROM silver WHERE CO_MUNICIPIO_PROVA IS NOT NULL GROUP BY ALL),
+latest AS (SELECT * FROM school_census
+           QUALIFY row_number() OVER (PARTITION BY CO_ENTIDADE, NU_ANO_CENSO ORDER BY updated_at DESC) = 1),
+e AS (SELECT NU_ANO_CENSO, CO_MUNICIPIO, count(*) AS escolas, CAST(sum(QT_MAT_MED) AS BIGINT) AS alunos,
+             sum(QT_MAT_MED) FILTER (TP_DEPENDENCIA = 4) AS p, sum(QT_MAT_MED) FILTER (IN_LABORATORIO_CIENCIAS = 1) AS l,
+             sum(QT_MAT_MED) FILTER (IN_INTERNET = 1) AS i FROM latest WHERE QT_MAT_MED > 0 GROUP BY ALL)
+SELECT batch_year, CO_MUNICIPIO_PROVA, qtd_participantes, nota_media, coalesce(escolas, 0) AS escolas, coalesce(alunos, 0) AS alunos,
+       CASE WHEN alunos > 0 THEN 100.0::DOUBLE * coalesce(p, 0) / alunos END AS pct_alunos_privada,
+       CASE WHEN alunos > 0 THEN 100.0::DOUBLE * coalesce(l, 0) / alunos END AS pct_alunos_laboratorio,
+       CASE WHEN alunos > 0 THEN 100.0::DOUBLE * coalesce(i, 0) / alunos END AS pct_alunos_internet
+FROM c LEFT JOIN e ON batch_year = NU_ANO_CENSO AND CO_MUNICIPIO_PROVA = CO_MUNICIPIO"""
+
+_VERSIONED = ", ".join(["ano", "uf", "tipo_escola_codigo", "renda_codigo", *M.SCORES])
+
+# Dated versions of every candidate's valid results.
+CANDIDATE_VERSIONS = f"""WITH {_LINES},
+{_TYPED.format(src='lines')},
+{_VALID},
+d AS (SELECT * FROM valid QUALIFY row_number() OVER (
+        PARTITION BY batch_year, numero_inscricao, delivered_at ORDER BY source_file DESC, line_no DESC) = 1),
+o AS (SELECT *, lag(row({_VERSIONED})) OVER k AS before, row_number() OVER k AS nth FROM d
+      WINDOW k AS (PARTITION BY batch_year, numero_inscricao ORDER BY delivered_at)),
+v AS (SELECT * FROM o WHERE nth = 1 OR row({_VERSIONED}) IS DISTINCT FROM before)
+SELECT batch_year, numero_inscricao, row_number() OVER k AS versao, delivered_at AS valido_desde,
+       lead(delivered_at) OVER k AS valido_ate, {_VERSIONED}
+FROM v WINDOW k AS (PARTITION BY batch_year, numero_inscricao ORDER BY delivered_at)"""

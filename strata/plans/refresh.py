@@ -85,6 +85,10 @@ class LayerStore:
     def retention(self) -> str:
         return f"{self.base.rstrip('/')}/retention"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.base.rstrip('/')}/quarantine"
+
     @property
     def checks(self) -> str:
         return f"{self.base.rstrip('/')}/checks"

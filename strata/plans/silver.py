@@ -84,6 +84,14 @@ def _silver_order(df: DataFrame) -> DataFrame:
     return df.select(*rest, *labels, M.BATCH)
 
 
+def valid_rows(stacked: DataFrame) -> DataFrame:
+    """Typed rows of the raw lines with five numeric scores and a valid essay, repeated keys included."""
+    # The validity rules are tested on the raw text, before typing: a numeric
+    # text always parses, so this keeps exactly the rows with complete typed
+    # scores and status 1, with far smaller generated code.
+    return type_raw(stacked.where(raw_complete() & raw_status_valid()))
+
+
 def silver_transform(stacked: DataFrame, keep: str = "first") -> DataFrame:
     """Raw lines with batch_year -> Silver rows, one per (batch_year, id).
 
@@ -91,11 +99,7 @@ def silver_transform(stacked: DataFrame, keep: str = "first") -> DataFrame:
     ``keep='last'`` keeps the latest, which is what merging corrections means.
     Columns other than the eleven raw ones pass through unchanged.
     """
-    # The validity rules are tested on the raw text, before typing: a numeric
-    # text always parses, so this keeps exactly the rows with complete typed
-    # scores and status 1, with far smaller generated code.
-    valid = type_raw(stacked.where(raw_complete() & raw_status_valid()))
-    kept = keep_first(valid, [M.BATCH, M.ID], M.DELIVERY_ORDER, descending=(keep == "last"))
+    kept = keep_first(valid_rows(stacked), [M.BATCH, M.ID], M.DELIVERY_ORDER, descending=(keep == "last"))
     return _silver_order(enrich(kept))
 
 

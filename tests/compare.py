@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("exam_raw", "exam_raw_wide", "exam_deliveries")
+TABLES = ("exam_raw", "exam_raw_wide", "exam_deliveries", "school_census")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

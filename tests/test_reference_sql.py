@@ -68,6 +68,11 @@ CASES = [
     (jobs.absence_by_day, S.ABSENCE_BY_DAY),
     (jobs.region_indicators_by_year, S.REGION_INDICATORS_BY_YEAR),
     (jobs.presence_vs_scores, S.PRESENCE_VS_SCORES),
+    (jobs.candidate_places, S.CANDIDATE_PLACES),
+    (jobs.school_gap_parts, S.SCHOOL_GAP_PARTS),
+    (jobs.unlisted_codes, S.UNLISTED_CODES),
+    (jobs.city_resources_stored, S.CITY_RESOURCES),
+    (jobs.candidate_versions, S.CANDIDATE_VERSIONS),
 ]
 
 
