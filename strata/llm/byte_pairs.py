@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.store import small_batches
 from strata.llm.text import byte_slices, text_column
 
 #: The split pattern published with the vocabulary: contractions, words, numbers, other marks, white space.
@@ -89,7 +90,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 ids = pa.array([encode(text).astype("<u4").tobytes() for text in part], type=pa.binary())
                 yield pa.record_batch({"doc_id": batch.column(0).slice(at, len(part)), "ids": ids})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+    return small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         run, "doc_id long, ids binary"
     )
 
@@ -113,4 +114,4 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     kept = [c for c in encoded.columns if c != "decoded"]
     schema = encoded.select(kept).schema.add("decoded", "binary")
-    return encoded.select(kept).mapInArrow(run, schema)
+    return small_batches(encoded).select(kept).mapInArrow(run, schema)

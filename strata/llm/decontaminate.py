@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.store import small_batches
 from strata.llm.text import FOLDED, WordRule, byte_slices, find_words, mix, shingle_keys, text_column
 
 
@@ -131,7 +132,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, item_id long, n_shared long, n_item long"
-    found = reduce(DataFrame.union, (texts.mapInArrow(_listed(_search(i, rule)), schema) for i in _item_parts(benchmark, rule)))
+    found = reduce(DataFrame.union, (small_batches(texts).mapInArrow(_listed(_search(i, rule)), schema) for i in _item_parts(benchmark, rule)))
     return found.withColumn("containment", F.col("n_shared") / F.col("n_item"))
 
 
@@ -159,5 +160,5 @@ def drop_leaking(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRul
         return run
 
     for items in _item_parts(benchmark, rule):
-        docs = docs.mapInArrow(without(_search(items, rule)), docs.schema)
+        docs = small_batches(docs).mapInArrow(without(_search(items, rule)), docs.schema)
     return docs

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.store import small_batches
 from strata.llm.text import byte_slices, text_column
 
 
@@ -210,7 +211,7 @@ def predict_language(docs: DataFrame, labelled: DataFrame, rule: LanguageRule =
         return texts.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     pairs = sorted(zip(known["lang"].to_pylist(), (t.encode() for t in known["text"].to_pylist())))
     net = train([text for _, text in pairs], [lang for lang, _ in pairs], rule)
-    read = texts.mapInArrow(_pooled(net, rule), "doc_id long, lettered boolean, lang_pred string, score double")
+    read = small_batches(texts).mapInArrow(_pooled(net, rule), "doc_id long, lettered boolean, lang_pred string, score double")
     return read.select(
         "doc_id",
         F.when(F.col("lettered"), F.col("lang_pred")).otherwise("und").alias("lang_pred"),

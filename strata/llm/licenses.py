@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.store import small_batches
 from strata.llm.text import ALPHANUMERIC, byte_slices, find_words, text_column
 
 #: Names that mark a license wherever their words stand together.
@@ -193,7 +194,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> Dat
     or empty text has nothing. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(
+    return small_batches(texts).mapInArrow(
         _scan(PHRASES, templates),
         "doc_id long, n_words long, phrases array<struct<label:string,start:long>>, "
         "notices array<struct<label:string,start:long,end:long>>",

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.store import stored
+from strata.llm.store import small_batches, stored
 from strata.llm.text import SPACED, byte_slices, find_words, text_column
 
 _BYTE_KINDS = {
@@ -105,7 +105,7 @@ def fit_quality(labelled: DataFrame, shrink: float = 0.1) -> QualityModel | None
     further the fewer rows the class has. The sums behind it cover all rows.
     """
     rows = labelled.select("features", F.col("quality").cast("int")).where("quality in (0, 1)")
-    sums = rows.mapInArrow(_moments, "place long, value double").groupBy("place").agg(F.sum("value")).collect()
+    sums = small_batches(rows).mapInArrow(_moments, "place long, value double").groupBy("place").agg(F.sum("value")).collect()
     size = 1 + len(STATISTICS)
     total = np.zeros(2 * size * size)
     for place, value in sums:
@@ -147,7 +147,7 @@ def _scored(model: QualityModel | None) -> Callable:
 
 def _prepared(docs: DataFrame, labels: DataFrame, training: str) -> tuple[DataFrame, QualityModel | None]:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    featured = stored(texts.mapInArrow(_featured, "doc_id long, features array<double>"), "text-statistics")
+    featured = stored(small_batches(texts).mapInArrow(_featured, "doc_id long, features array<double>"), "text-statistics")
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").where("doc_id is not null")
     known = known.groupBy("doc_id").agg(F.max("quality").alias("quality"))
     return featured, fit_quality(featured.where(training).join(known, "doc_id"))
@@ -163,7 +163,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, training: str = "true") -
     Only texts decide a score; other columns are ignored.
     """
     featured, model = _prepared(docs, labels, training)
-    return featured.mapInArrow(_scored(model), "doc_id long, score double")
+    return small_batches(featured).mapInArrow(_scored(model), "doc_id long, score double")
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
@@ -175,4 +175,4 @@ def drop_poor(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFra
             scores = model.scores(statistics(text_column(batch, "text")))
             yield batch.filter(pa.array(scores >= least))
 
-    return docs.mapInArrow(run, docs.schema) if model else docs
+    return small_batches(docs).mapInArrow(run, docs.schema) if model else docs

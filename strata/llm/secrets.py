@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.store import small_batches
 from strata.llm.text import text_column
 
 
@@ -252,7 +253,7 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
             kinds = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
             yield pa.record_batch({"doc_id": batch.column(0), "secrets": pa.array(out, type=kinds)})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+    return small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         run, "doc_id long, secrets array<struct<kind:string,start:long,end:long>>"
     )
 
@@ -277,4 +278,4 @@ def mask_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, mask: b
             masked = pa.array(out, type=pa.binary()).cast(pa.string())
             yield batch.set_column(column, batch.schema.field(column), masked.cast(batch.schema.field(column).type))
 
-    return docs.mapInArrow(run, docs.schema)
+    return small_batches(docs).mapInArrow(run, docs.schema)

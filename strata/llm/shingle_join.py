@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components, smallest_connected
-from strata.llm.store import stored
+from strata.llm.store import small_batches, stored
 from strata.llm.text import SPACED, WordRule, byte_slices, find_words, mix, shingle_keys, text_column
 from strata.operators.joins import broadcast_if_bounded
 
@@ -101,7 +101,7 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
 
 
-def _local_counts(rule: ShingleRule, held: int = 4_000_000) -> Callable:
+def _local_counts(rule: ShingleRule, held: int = 1_000_000) -> Callable:
     """Count words and shingles within runs of about `held` words; those met once are not worth a row."""
 
     def counted(kind: int, keys: np.ndarray) -> pa.RecordBatch:
@@ -135,7 +135,7 @@ def _local_counts(rule: ShingleRule, held: int = 4_000_000) -> Callable:
 
 
 def _shingle_order(texts: DataFrame, rule: ShingleRule) -> _ShingleOrder:
-    counts = texts.select("text").mapInArrow(_local_counts(rule), "kind int, key long, n long")
+    counts = small_batches(texts).select("text").mapInArrow(_local_counts(rule), "kind int, key long, n long")
     counts = stored(counts.groupBy("kind", "key").agg(F.sum("n").alias("n")), "frequent")
 
     def top(kind: int) -> pa.Table:
@@ -192,7 +192,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, rule: ShingleRule, order: _Shin
             yield pa.record_batch({"doc_id": ids, "second": second, "shingles": _lists(own)})
 
     wanted = texts.join(broadcast_if_bounded(ids), "doc_id", "left_semi")
-    own = stored(wanted.mapInArrow(sets, "doc_id long, second array<long>, shingles array<long>"), "sets")
+    own = stored(small_batches(wanted).mapInArrow(sets, "doc_id long, second array<long>, shingles array<long>"), "sets")
     second = own.select("doc_id", "second")
     pairs = (
         pairs.join(second.toDF("a", "second_a"), "a")
@@ -286,7 +286,7 @@ def _within(placed: DataFrame, texts: DataFrame, rule: ShingleRule, order: _Shin
         return pa.table({"a": pa.array(ids[roots[linked]]), "b": pa.array(ids[linked])})
 
     own = texts.join(broadcast_if_bounded(large), "doc_id").select("doc_id", "text", "cluster", "parts")
-    own = own.mapInArrow(sets, "doc_id long, cluster long, parts int, shingles array<long>")
+    own = small_batches(own).mapInArrow(sets, "doc_id long, cluster long, parts int, shingles array<long>")
     spread = (
         own.withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -318,7 +318,7 @@ def shingle_classes(docs: DataFrame, rule: ShingleRule = ShingleRule()) -> DataF
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     order = _shingle_order(texts, rule)
     schema = "doc_id long, n_shingles long, print long, other long, first array<long>"
-    signatures = stored(texts.mapInArrow(_signatures(rule, order), schema), "signatures")
+    signatures = stored(small_batches(texts).mapInArrow(_signatures(rule, order), schema), "signatures")
     key = ["n_shingles", "print", "other"]
     equal = signatures.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("least"))
     equal = stored(equal, "equal-sets")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.store import stored
+from strata.llm.store import small_batches, stored
 from strata.llm.text import text_column
 from strata.llm.url_rules import address_parts
 from strata.operators.joins import broadcast_if_bounded
@@ -190,7 +190,7 @@ def style_tree(pages: DataFrame, fade: float = 0.9) -> DataFrame:
     the layouts met below it with that of the texts, the layouts counting more
     the more of them there are: (1 - fade^k) layout + fade^k content.
     """
-    nodes = pages.select("host", "html").mapInArrow(_nodes, "host string, path long, above long, layout long, content long")
+    nodes = small_batches(pages).select("host", "html").mapInArrow(_nodes, "host string, path long, above long, layout long, content long")
     nodes = stored(nodes, "page-elements")
     content = _variety(nodes, "content").drop("kinds")
     layout = _variety(nodes, "layout").drop("n", "above")

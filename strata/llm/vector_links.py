@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components, smallest_connected
-from strata.llm.store import stored
+from strata.llm.store import small_batches, stored
 
 
 @dataclass(frozen=True)
@@ -145,7 +145,7 @@ def vector_groups(vectors: DataFrame, rule: CosineRule = CosineRule()) -> DataFr
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     tables, bits = rule.shape(rows.count())
     schema = f"vec_id long, embedding array<{element}>, print binary, buckets array<int>"
-    hashed = stored(rows.mapInArrow(_hashed(tables, bits, rule.seed), schema), "hashed-vectors")
+    hashed = stored(small_batches(rows).mapInArrow(_hashed(tables, bits, rule.seed), schema), "hashed-vectors")
 
     equal = hashed.where("print is not null and vec_id is not null").select("print", "vec_id").distinct()
     equal = stored(equal.groupBy("print").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("weight")), "equal-vectors")
