@@ -250,7 +250,7 @@ def _within(placed: DataFrame, texts: DataFrame, rule: ShingleRule, order: _Shin
     Each cluster is cut into blocks; two blocks are compared at once by the
     product of their tables of documents and shingles.
     """
-    large = placed.where(F.col("size") > rule.block)
+    large = placed.where(F.col("size") > rule.block).withColumn("cluster", F.col("cluster.id"))
     mixed = large.groupBy("cluster").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     large = large.join(mixed.select("cluster"), "cluster", "left_semi").select(
         "doc_id", "cluster", F.ceil(F.col("size") / rule.block).cast("int").alias("parts")
@@ -351,7 +351,11 @@ def shingle_classes(docs: DataFrame, rule: ShingleRule = ShingleRule()) -> DataF
         .select(
             F.col("b").alias("doc_id"),
             F.coalesce("component", "b").alias("class"),
-            F.when(F.col("size") > rule.block, F.col("a")).otherwise(F.col("b")).alias("cluster"),
+            # A single document may be the pivot of a large cluster, whose key must differ from its own.
+            F.struct(
+                (F.col("size") > rule.block).alias("large"),
+                F.when(F.col("size") > rule.block, F.col("a")).otherwise(F.col("b")).alias("id"),
+            ).alias("cluster"),
             "size",
         )
     )

@@ -56,20 +56,38 @@ def _shingles(text, size):
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-@pytest.mark.parametrize("rule", [ShingleRule(), ShingleRule(size=5, percent=80), ShingleRule(block=2)])
-def test_shingle_classes(docs, rule):
+def _linked_classes(rows, rule):
+    """Each row's doc_id, set size and smallest linked doc_id, from all pairs."""
     nodes = {}
-    for i, text in _rows(docs.where("doc_id is not null")):
+    for i, text in rows:
         nodes.setdefault(i, []).append(_shingles(text, rule.size))
     label = {i: i for i in nodes}
     for _ in nodes:
+        before = dict(label)
         for a in nodes:
             for b in nodes:
                 if any(x and y and 100 * len(x & y) >= rule.percent * len(x | y) for x in nodes[a] for y in nodes[b]):
                     label[a] = label[b] = min(label[a], label[b])
+        if label == before:
+            break
+    return sorted((i, len(_shingles(t, rule.size)), label[i]) for i, t in rows)
+
+
+@pytest.mark.parametrize("rule", [ShingleRule(), ShingleRule(size=5, percent=80), ShingleRule(block=2)])
+def test_shingle_classes(docs, rule):
     got = shingle_classes(docs, rule).where("doc_id is not null").collect()
-    want = [(i, len(_shingles(t, rule.size)), label[i]) for i, t in _rows(docs.where("doc_id is not null"))]
-    assert sorted(map(tuple, got)) == sorted(want)
+    assert sorted(map(tuple, got)) == _linked_classes(_rows(docs.where("doc_id is not null")), rule)
+
+
+def test_shingle_classes_around_a_document_with_an_excerpt(spark):
+    """Variants of document 2 are like it, but not like each other; most rare shingles of 2 are in its excerpt."""
+    whole = [f"w{i}" for i in range(1003)]
+    rows = [(1, " ".join(whole[:620])), (2, " ".join(whole))]
+    rows += [(i, " ".join([*whole[:300], *(f"v{i}x{k}" for k in range(57)), *whole[357:]])) for i in range(3, 15)]
+    rule = ShingleRule(block=5)
+    want = _linked_classes(rows, rule)
+    assert [label for _, _, label in want] == [1] + [2] * 13
+    assert sorted(map(tuple, shingle_classes(spark.createDataFrame(rows, "doc_id long, text string"), rule).collect())) == want
 
 
 def test_one_per_class(docs):
