@@ -23,13 +23,24 @@ class SecretRule:
 
     least: the last group of a match (the whole match, if it has no group) is
     at least so long, or else the match is dropped.
+    rest: a regex, of any kind, for what belongs to the secret behind a match.
     """
 
     kind: str
     pattern: bytes
     least: int = 1
+    rest: bytes | None = None
 
 
+#: What stands between the lines of a key: white space, also escaped, and the marks of quotes and string literals.
+_KEY_GAP = rb"""(?:[\s>"',]|\+(?=\s)|\\[nr])++"""
+#: All up to the END line, or, if another such line or none follows, the key's header fields and lines of base64.
+_KEY_BODY = (
+    rb"(?:[^-]++|-{1,4}+(?!-))*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    rb"|(?:GAP(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):[^\r\n\\]*+)*+"
+    rb"(?:(?:GAP[A-Za-z0-9+/=]{16,}+)++(?:GAP[A-Za-z0-9+/=]++(?=[\x20\t\"',]*+(?:[\r\n]|\\[nr]|\Z)))?)?"
+).replace(b"GAP", _KEY_GAP)
+
 RULES = (
     SecretRule(
         "assign",
@@ -41,7 +52,7 @@ RULES = (
     SecretRule("github", rb"gh[pousr]_[A-Za-z0-9]+", 40),
     SecretRule("slack", rb"xox[abprs]-[A-Za-z0-9-]+", 20),
     SecretRule("google", rb"AIza[A-Za-z0-9_-]+", 39),
-    SecretRule("private_key", rb"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", rb"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----", rest=_KEY_BODY),
 )
 
 
@@ -191,6 +202,7 @@ class SecretScanner:
     def __init__(self, rules: tuple[SecretRule, ...], table: list[list[int]], marks: list[frozenset[int]]) -> None:
         self.rules = rules
         self.exact = [re.compile(rule.pattern) for rule in rules]
+        self.rest = [re.compile(rule.rest or b"") for rule in rules]
         # Each state is the list of the states that follow it, with its accepted rules behind the 256 bytes.
         self.states: list[list] = [[] for _ in table]
         for state, row, mark in zip(self.states, table, marks):
@@ -224,7 +236,8 @@ class SecretScanner:
     def _matches(self, rule: int, data: bytes, begin: int, end: int) -> Iterator[tuple[int, int, int]]:
         for m in self.exact[rule].finditer(data, begin, min(end, len(data))):
             if len(m[m.re.groups]) >= self.rules[rule].least:
-                yield m.start(), rule, m.end()
+                rest = self.rest[rule].match(data, m.end())
+                yield m.start(), rule, rest.end() if rest else m.end()
 
 
 def _scanner(rules: tuple[SecretRule, ...]) -> Callable[[], SecretScanner]:
