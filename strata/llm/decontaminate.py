@@ -19,8 +19,9 @@ from strata.llm.text import FOLDED, WordRule, byte_slices, find_words, mix, shin
 class LeakRule:
     """size: words in a shingle; containment: least share of an item's shingles that the document holds.
 
+    An item with fewer words than ``size`` has its whole word sequence as its one shingle.
     hashes: MinHash functions tried per window; block: shingles in the smallest
-    window step; item_bytes: most benchmark text compared in one pass over the documents.
+    window step, up to which an item is looked up by its shingles instead; item_bytes: most benchmark text compared in one pass over the documents.
     """
 
     size: int = 5
@@ -31,8 +32,44 @@ class LeakRule:
     item_bytes: int = 16 << 20
 
 
+class _ShortItems:
+    """Items of few shingles, all of ``size`` words, by the shingles of which a document must hold one.
+
+    A document that holds enough of an item's n shingles misses at most n - enough
+    of them, so one of any n - enough + 1 is there. The rarest among the items are taken.
+    """
+
+    def __init__(self, size: int, members: list[int], sets: list[np.ndarray], containment: float) -> None:
+        self.size = size
+        kinds, place, times = np.unique(np.concatenate([sets[m] for m in members]), return_inverse=True, return_counts=True)
+        keys, items, at = [], [], 0
+        for m in members:
+            n = len(sets[m])
+            own = place[at : at + n]
+            rare = own[np.argsort(times[own], kind="stable")][: n - int(np.ceil(containment * n)) + 1]
+            keys.append(kinds[rare])
+            items += [m] * len(rare)
+            at += n
+        keys = np.concatenate(keys)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.items = keys[order], np.array(items)[order]
+        self.maybe = np.zeros(1 << 20, dtype=bool)
+        self.maybe[self.keys >> np.uint64(44)] = True
+
+    def candidates(self, shingles: np.ndarray, first: np.ndarray, last: np.ndarray) -> set[tuple[int, int]]:
+        """Text and item, for texts with the shingles first[i] to last[i]."""
+        at = np.flatnonzero(self.maybe[shingles >> np.uint64(44)])
+        text = np.searchsorted(first, at, side="right") - 1
+        inside = at < last[text]
+        at, text = at[inside], text[inside]
+        low = np.searchsorted(self.keys, shingles[at])
+        times = np.searchsorted(self.keys, shingles[at], side="right") - low
+        item = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+        return set(zip(np.repeat(text, times).tolist(), self.items[item].tolist()))
+
+
 class _Items:
-    """Shingles of the items and, per size class and hash function, their MinHash values."""
+    """Shingles of the items and, per size class and hash function, the MinHash values of longer ones."""
 
     def __init__(self, items: pa.Table, rule: LeakRule) -> None:
         texts = items["text"].combine_chunks()
@@ -41,16 +78,25 @@ class _Items:
         self.factors = mix(np.arange(1, rule.hashes + 1, dtype=np.uint64)) | np.uint64(1)
         self.ids: list[int | None] = []
         self.sets: list[np.ndarray] = []
+        self.words: list[int] = []
         sizes: dict[int, list[int]] = {}
+        short: dict[int, list[int]] = {}
         for at, data, offsets in byte_slices(texts):
             words = find_words(data, offsets, rule.words)
             for i in range(len(offsets) - 1):
-                own = np.unique(shingle_keys(words.keys[words.bounds[i] : words.bounds[i + 1]], rule.size))
-                if len(own):
-                    steps = 1 << max(0, int(np.ceil(np.log2(len(own) / rule.block))))
-                    sizes.setdefault(steps, []).append(len(self.ids))
+                keys = words.keys[words.bounds[i] : words.bounds[i + 1]]
+                if len(keys):
+                    size = min(rule.size, len(keys))
+                    own = np.unique(shingle_keys(keys, size))
+                    if len(own) <= rule.block:
+                        short.setdefault(size, []).append(len(self.ids))
+                    else:
+                        steps = 1 << int(np.ceil(np.log2(len(own) / rule.block)))
+                        sizes.setdefault(steps, []).append(len(self.ids))
+                    self.words.append(size)
                     self.ids.append(ids[at + i])
                     self.sets.append(own)
+        self.short = [_ShortItems(size, members, self.sets, rule.containment) for size, members in sorted(short.items())]
         #: (blocks that an item of the class can span, its items, their values by hash function)
         self.classes = []
         for steps, members in sorted(sizes.items()):
@@ -93,16 +139,20 @@ def _search(items: _Items, rule: LeakRule) -> Callable:
         """Row in the batch, item id, shared shingles and the item's shingles."""
         for at, data, offsets in byte_slices(text_column(batch, "text")):
             words = find_words(data, offsets, rule.words)
-            shingles = shingle_keys(words.keys, rule.size)
-            first, last = words.bounds[:-1], np.maximum(words.bounds[1:] - rule.size + 1, words.bounds[:-1])
-            blocks = -(-(last - first) // rule.block)
+            first = words.bounds[:-1]
+            shingles = {n: shingle_keys(words.keys, n) for n in {rule.size, *(short.size for short in items.short)}}
+            last = {n: np.maximum(words.bounds[1:] - n + 1, first) for n in shingles}
+            found = set()
+            for short in items.short:
+                found |= short.candidates(shingles[short.size], first, last[short.size])
+            blocks = -(-(last[rule.size] - first) // rule.block)
             owner = np.repeat(np.arange(len(first)), blocks)
-            if not len(owner):
-                continue
-            starts = first[owner] + rule.block * (np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks))
-            for text, item in sorted(candidates(shingles, starts, owner)):
-                own = items.sets[item]
-                shared = int(np.isin(own, shingles[first[text] : last[text]]).sum())
+            if lookup and len(owner):
+                starts = first[owner] + rule.block * (np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks))
+                found |= candidates(shingles[rule.size], starts, owner)
+            for text, item in sorted(found):
+                own, n = items.sets[item], items.words[item]
+                shared = int(np.isin(own, shingles[n][first[text] : last[n][text]]).sum())
                 if shared >= rule.containment * len(own):
                     yield at + text, items.ids[item], shared, len(own)
 
@@ -121,13 +171,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """``doc_id``, ``item_id``, ``n_shared``, ``n_item``, ``containment`` of each benchmark item found in a document.
 
     An item is found when the document holds at least ``rule.containment`` of
-    its distinct shingles, in any place. Candidates come from a MinHash search:
+    its distinct shingles, in any place. Items of few shingles are looked up by
+    these. Candidates for the others come from a MinHash search:
     items are grouped by size, and each group is looked up in windows of the
     document only a little longer than its items, so that a short item stands out
     in a document of any length. Every candidate is then checked exactly.
 
-    Items with fewer words than a shingle are never found; nor is anything in a
-    null or empty text. Repeated rows on either side give repeated results.
+    An item of a few words is found wherever they stand together, so one-word
+    answers are in many documents. Items without words are never found; nor is
+    anything in a null or empty text. Repeated rows on either side give repeated results.
     The benchmark is compared in parts of bounded size, each in one pass.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
