@@ -147,54 +147,62 @@ def _style(attributes: str) -> str:
 def main_text(page: Page, low: frozenset[int] = frozenset()) -> str:
     """The page's blocks, one per line, without the frame and without branches whose path is in ``low``.
 
-    If the page marks an article or main part, only what lies in it counts.
+    If the page marks an article or main part, only what lies in it counts, and ``low`` drops nothing of it.
     """
     marked = any(e.article and not e.frame for _, around in page.blocks for e in around)
     return "\n".join(
         text
         for text, around in page.blocks
-        if not any(e.frame or (e.path in low and e.tag not in ("article", "main")) for e in around) and (not marked or any(e.article for e in around))
+        if not any(e.frame or (e.path in low and not e.article) for e in around) and (not marked or any(e.article for e in around))
     )
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = {"host": pa.string(), "first": pa.int32()}
     for batch in batches:
-        rows: dict[str, list] = {"host": [], "path": [], "above": [], "layout": [], "content": []}
+        rows: dict[str, list] = {"host": [], "path": [], "above": [], "layout": [], "content": [], "first": []}
         for host, source in zip(batch.column(0).to_pylist(), text_column(batch, "html").to_pylist()):
+            met = set()
             for element in read_page(source).elements:
                 rows["host"].append(host)
                 rows["path"].append(element.path)
                 rows["above"].append(element.above)
                 rows["layout"].append(element.layout)
                 rows["content"].append(element.content)
-        yield pa.record_batch({k: pa.array(v, type=pa.string() if k == "host" else pa.int64()) for k, v in rows.items()})
+                rows["first"].append(int(element.path not in met))
+                met.add(element.path)
+        yield pa.record_batch({k: pa.array(v, type=types.get(k, pa.int64())) for k, v in rows.items()})
 
 
 def _variety(nodes: DataFrame, what: str) -> DataFrame:
-    """Per tree node, the entropy of ``what`` over its occurrences: 0 if always the same, 1 if never."""
-    n = F.sum("count")
-    entropy = (F.log(n) - F.sum(F.col("count") * F.log("count")) / n) / F.log(n)
+    """Per tree node, the share of pairs of its occurrences that differ in ``what``: 0 if always the same, 1 if never.
+
+    Unlike an entropy, it is expected to be the same however many pages are read.
+    """
+    n = F.sum("count").cast("double")
+    differ = 1 - F.sum(F.col("count").cast("double") * (F.col("count") - 1)) / (n * (n - 1))
     return (
         nodes.groupBy("host", "path", "above", what)
-        .count()
+        .agg(F.count("*").alias("count"), F.sum("first").alias("first"))
         .groupBy("host", "path", "above")
-        .agg(n.alias("n"), F.count("*").alias("kinds"), F.when(n > 1, entropy).otherwise(1.0).alias(what))
+        .agg(F.sum("first").alias("n"), F.when(n > 1, differ).otherwise(1.0).alias(what))
     )
 
 
 def style_tree(pages: DataFrame, fade: float = 0.9) -> DataFrame:
-    """``host``, ``path``, ``above``, ``n`` and ``importance`` of each node of each site's style tree.
+    """``host``, ``path``, ``above``, ``n`` (its pages) and ``importance`` of each node of each site's style tree.
 
     The pages of a host are laid over each other; elements with equal tags and
     classes from the root down are one node. Its importance joins the variety of
     the layouts met below it with that of the texts, the layouts counting more
-    the more of them there are: (1 - fade^k) layout + fade^k content.
+    the more of them there are: (1 - fade^k) layout + fade^k content, where k is
+    the number of equally frequent layouts that would vary as much.
     """
-    nodes = small_batches(pages).select("host", "html").mapInArrow(_nodes, "host string, path long, above long, layout long, content long")
+    nodes = small_batches(pages).select("host", "html").mapInArrow(_nodes, "host string, path long, above long, layout long, content long, first int")
     nodes = stored(nodes, "page-elements")
-    content = _variety(nodes, "content").drop("kinds")
+    content = _variety(nodes, "content")
     layout = _variety(nodes, "layout").drop("n", "above")
-    share = F.pow(F.lit(fade), "kinds")
+    share = F.pow(F.lit(fade), 1 / F.greatest(1 - F.col("layout"), F.lit(1e-9)))
     return content.join(layout, ["host", "path"]).select(
         "host", "path", "above", "n", ((1 - share) * F.col("layout") + share * F.col("content")).alias("importance")
     )
@@ -207,12 +215,13 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"page_id": batch.column(0), "url": batch.column(1), "text": pa.array(texts, type=pa.string())})
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.15, least: int = 12) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = 0.15, least: int = 3) -> DataFrame:
     """``page_id``, ``url`` and ``text``, the main text of each page.
 
     A branch of a site's style tree is dropped from all its pages when its
-    importance is below ``threshold``, it occurs ``least`` times or more, and the
+    importance is below ``threshold``, it is on ``least`` pages or more, and the
     branch above it does vary (so copies of one page do not erase each other).
+    Nothing is dropped so from a marked article or main part.
     Menus, forms, adverts and the like that the markup itself names go on every page, also on
     sites with few pages. Character references are decoded, white space within
     a block becomes one space, and blocks are joined by a line feed. A null or

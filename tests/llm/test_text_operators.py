@@ -190,7 +190,7 @@ def test_page_text(spark):
     )
     assert main_text(page) == "A & B\none two\nthree four"
     assert main_text(read_page("<div>plain <i>te</i>xt</div>< 3")) == "plain text\n< 3"
-    rows = [(i, f"http://site.org/{i}", f"<article><p>{_text(i, 20)}</p><div>Read this first</div></article>") for i in range(30)]
+    rows = [(i, f"http://site.org/{i}", f"<section><p>{_text(i, 20)}</p><div>Read this first</div></section>") for i in range(30)]
     rows += [(90, None, None), (91, "no address", "<p>alone</p>")]
     got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {**{i: _text(i, 20) for i in range(30)}, 90: "", 91: "alone"}
