@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ PHRASES = {
 }
 
 #: Every phrase and template holds one of these words.
-KEYWORDS = ("license", "reserved", "permission", "redistribution", "cc")
+KEYWORDS = ("license", "reserved", "permission", "redistribution", "cc", "unencumbered")
 
 #: Notices by label. <<optional>> to <<end>> may be missing; <<var 0-3>> stands for any 0 to 3 words.
 TEMPLATES = {
@@ -33,13 +34,6 @@ TEMPLATES = {
     "<<optional>>as published by the free software foundation either<<end>> <<optional>>version<<end>> 2",
     "apache-2.0": "licensed under the apache license version 2 0",
     "mit": "released under the <<optional>>terms of the<<end>> mit license",
-    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-    "associated documentation files the software to deal in the software without restriction",
-    "isc-text": "permission to use copy modify and <<optional>>or<<end>> distribute this software for any purpose "
-    "with or without fee is hereby granted provided that the above copyright notice and this permission notice "
-    "appear in all copies",
-    "bsd-text": "redistribution and use in source and binary forms with or without modification are permitted "
-    "provided that the following conditions are met",
     "cc-by-4.0": "licensed under <<optional>>a<<end>> <<optional>>creative commons<<end>> cc by 4 0",
     "cc-by-sa-4.0": "licensed under <<optional>>a<<end>> <<optional>>creative commons<<end>> cc by sa 4 0",
     "cc-by-nc-4.0": "licensed under <<optional>>a<<end>> <<optional>>creative commons<<end>> cc by nc 4 0",
@@ -47,6 +41,72 @@ TEMPLATES = {
 }
 
 
+#: Standard headers; what follows a slash tells templates of one label apart.
+for _name, _version, _label in (
+    ("general", "2", "gpl-2.0"),
+    ("general", "3", "gpl-3.0"),
+    ("lesser general", "2 1", "lgpl-2.1"),
+    ("lesser general", "3", "lgpl-3.0"),
+    ("affero general", "3", "agpl-3.0"),
+):
+    TEMPLATES[f"{_label}/header"] = (
+        f"redistribute it and or modify it under the terms of the gnu {_name} public license "
+        "<<optional>>as published by the free software foundation<<end>> <<optional>>either<<end>> "
+        f"version {_version} <<optional>>of the license<<end>> <<optional>>or at your option any later version<<end>>"
+    )
+TEMPLATES["mpl-2.0"] = "subject to the terms of the mozilla public license <<optional>>v<<end>> <<optional>>version<<end>> 2 0"
+
+_NO_WARRANTY = (
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the "
+    "warranties of merchantability fitness for a particular purpose and noninfringement in no event shall <<var 1-12>> be "
+    "liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of "
+    "or in connection with the software or the use or other dealings in the software"
+)
+_BSD = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+    "following conditions are met <<var 0-1>> redistributions of source code must retain the above copyright notice this "
+    "list of conditions and the following disclaimer <<var 0-1>> redistributions in binary form must reproduce the above "
+    "copyright notice this list of conditions and the following disclaimer in the documentation and or other materials "
+    "provided with the distribution {}this software is provided by <<var 1-12>> as is and any express or implied warranties "
+    "including but not limited to the implied warranties of merchantability and fitness for a particular purpose are "
+    "disclaimed in no event shall <<var 1-12>> be liable for any direct indirect incidental special exemplary or "
+    "consequential damages including but not limited to procurement of substitute goods or services loss of use data or "
+    "profits or business interruption however caused and on any theory of liability whether in contract strict liability or "
+    "tort including negligence or otherwise arising in any way out of the use of this software even if advised of the "
+    "possibility of such damage"
+)
+#: Whole license texts, from their first to their last mandatory word.
+TEMPLATES |= {
+    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
+    "associated documentation files the software to deal in the software without restriction including without limitation "
+    "the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+    "persons to whom the software is furnished to do so subject to the following conditions the above copyright notice and "
+    "this permission notice <<optional>>including the next paragraph<<end>> shall be included in all copies or substantial "
+    "portions of the software " + _NO_WARRANTY,
+    "isc-text": "permission to use copy modify and <<optional>>or<<end>> distribute this software for any purpose "
+    "with or without fee is hereby granted provided that the above copyright notice and this permission notice "
+    "appear in all copies the software is provided as is and <<var 1-12>> disclaims all warranties with regard to this "
+    "software including all implied warranties of merchantability and fitness in no event shall <<var 1-12>> be liable for "
+    "any special direct indirect or consequential damages or any damages whatsoever resulting from loss of use data or "
+    "profits whether in an action of contract negligence or other tortious action arising out of or in connection with the "
+    "use or performance of this software",
+    "bsd-2-clause-text": _BSD.format(""),
+    "bsd-3-clause-text": _BSD.format(
+        "<<var 0-1>> neither the name of <<var 1-15>> nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission "
+    ),
+    "unlicense-text": "this is free and unencumbered software released into the public domain anyone is free to copy modify "
+    "publish use compile sell or distribute this software either in source code form or as a compiled binary for any purpose "
+    "commercial or non commercial and by any means in jurisdictions that recognize copyright laws the author or authors of "
+    "this software dedicate any and all copyright interest in the software to the public domain we make this dedication for "
+    "the benefit of the public at large and to the detriment of our heirs and successors we intend this dedication to be an "
+    "overt act of relinquishment in perpetuity of all present and future rights to this software under copyright law "
+    + _NO_WARRANTY,
+}
+for _label in ("apache-2.0", "gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0", "mpl-2.0", "cc0-1.0"):
+    TEMPLATES[f"{_label}-text"] = (files(__package__) / "license_texts" / f"{_label}.txt").read_text("utf-8")
+
+
 def _word_keys(text: str) -> list[int]:
     data = np.frombuffer(text.encode(), dtype=np.uint8)
     return find_words(data, np.array([0, len(data)]), ALPHANUMERIC).keys.tolist()
@@ -128,7 +188,7 @@ class TokenAutomaton:
 
 def _scan(phrases: dict[str, str], templates: dict[str, str]) -> Callable:
     named = [(label, np.array(_word_keys(phrase), dtype=np.uint64)) for phrase, label in phrases.items()]
-    automata = [(label, TokenAutomaton.compile(template)) for label, template in templates.items()]
+    automata = [(label.split("/")[0], TokenAutomaton.compile(template)) for label, template in templates.items()]
     first_words = [np.array(a.first_words(), dtype=np.uint64) for _, a in automata]
     needed = [np.array(sorted(a.needed), dtype=np.uint64) for _, a in automata]
 
@@ -141,7 +201,7 @@ def _scan(phrases: dict[str, str], templates: dict[str, str]) -> Callable:
 
     def notices(keys: np.ndarray) -> Iterator[tuple[str, int, int]]:
         for (label, automaton), firsts, all_of in zip(automata, first_words, needed):
-            if np.isin(all_of, keys).all():
+            if len(all_of) <= len(keys) and np.isin(all_of, keys).all():
                 last = 0
                 for at in np.flatnonzero(np.isin(keys, firsts)):
                     if at >= last and (end := automaton.match(keys, int(at))):
