@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from strata.llm.byte_pairs import decode_ids, encode_texts, read_ranks
 from strata.llm.decontaminate import find_leaks
+from strata.llm.fill_middle import fill_middle, restored
+from strata.llm.hash_index import exact_copies
 from strata.llm.language import predict_language
 from strata.llm.licenses import find_licenses
 from strata.llm.quality import quality_scores
@@ -134,3 +136,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents whose word shingles are nearly the same."""
     return shingle_classes(table(spark, folder, "documents"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with equal texts, and the one of each that stays."""
+    return exact_copies(table(spark, folder, "documents"))
+
+
+def document_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Form and cuts of every document as rearranged for infilling, with digests of the output and of the text restored from it."""
+    filled = fill_middle(table(spark, folder, "documents"))
+    return filled.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"),
+    )
