@@ -2,14 +2,19 @@
 
 from strata.functions.digest import digest_limbs, row_hash
 from strata.functions.lookup import category_ordinal, map_lookup, map_with_default
-from strata.functions.numeric import NUMERIC_TEXT_PATTERN, is_numeric_text, to_double, to_whole_long
+from strata.functions.numeric import NUMERIC_TEXT_PATTERN, clamp, is_numeric_text, to_double, to_whole_long
+from strata.functions.random import hashed_choice, hashed_normal, hashed_uniform
 from strata.functions.rounding import round_half_away, round_half_even
 from strata.functions.rowwise import mean_of, non_null_count, row_mean
 
 __all__ = [
     "NUMERIC_TEXT_PATTERN",
     "category_ordinal",
+    "clamp",
     "digest_limbs",
+    "hashed_choice",
+    "hashed_normal",
+    "hashed_uniform",
     "is_numeric_text",
     "map_lookup",
     "map_with_default",

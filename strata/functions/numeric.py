@@ -57,3 +57,10 @@ def text_equals_number(c, value: float) -> Column:
     """
     trimmed = F.trim(_col(c))
     return F.coalesce(F.when(trimmed.rlike(NUMERIC_TEXT_PATTERN), trimmed.try_cast("double") == F.lit(float(value))), F.lit(False))
+
+
+def clamp(c, low: float, high: float) -> Column:
+    """The value, or the bound it lies beyond; NULL stays NULL and NaN becomes ``high``."""
+    # greatest and least skip NULLs, which would turn a missing value into a bound.
+    x = _col(c)
+    return F.when(x.isNotNull(), F.least(F.greatest(x, F.lit(low)), F.lit(high)))

@@ -59,6 +59,7 @@ from strata.plans.silver import (
 from strata.session import new_run_dir
 from strata.sources.layers import read_layer, read_table, scan_parquet_sql, write_partitioned, write_table
 from strata.sources.raw import attach_batch_year, read_deliveries, read_layout, stack_layouts, stacked_raw
+from strata.sources.synthetic import declared_lines, synthetic_candidates
 from strata.sources.text_lines import load_lines
 
 # Cutoff used by the jobs that replay an earlier state of the deliveries.
@@ -230,6 +231,14 @@ def first_raw_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return keep_first(raw_lines(spark, sf_dir), [M.BATCH, "NU_INSCRICAO"], M.DELIVERY_ORDER).select(*cols)
 
 
+def generated_candidates(spark: SparkSession, sf_dir: str, lines_per_year: int | None = None, seed: int = 42) -> DataFrame:
+    """Generated lines for every exam year of the manifest, by default as many as its files declare."""
+    declared = declared_lines(read_deliveries(spark, _raw_input(sf_dir).deliveries_path))
+    if lines_per_year is not None:
+        declared = dict.fromkeys(declared, lines_per_year)
+    return synthetic_candidates(spark, declared, seed)
+
+
 # ---------------------------------------------------------------- row operators
 
 
