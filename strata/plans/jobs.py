@@ -37,6 +37,7 @@ from strata.plans import analyses as A
 from strata.plans import gold as G
 from strata.plans import reports as R
 from strata.plans.bronze import bronze_transform
+from strata.plans.publish import SILVER, checked_refresh
 from strata.plans.quality import Thresholds
 from strata.plans.refresh import (
     LayerStore,
@@ -61,6 +62,7 @@ from strata.sources.layers import read_layer, read_table, scan_parquet_sql, writ
 from strata.sources.raw import attach_batch_year, read_deliveries, read_layout, stack_layouts, stacked_raw
 from strata.sources.synthetic import declared_lines, synthetic_candidates
 from strata.sources.text_lines import load_lines
+from strata.sources.versions import VersionedStore
 
 # Cutoff used by the jobs that replay an earlier state of the deliveries.
 REPLAY_CUTOFF = "2023-06-01"
@@ -725,6 +727,21 @@ def reprocess_late_year(spark: SparkSession, sf_dir: str, year: int = 2023) -> D
 
 
 def quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Refresh all years behind the quality gate, and report every layer check with its threshold."""
-    return layered_refresh(spark, _raw_input(sf_dir), new_run_dir(spark, "layers"), thresholds=Thresholds()).checks
+    """Refresh all years behind the quality checks; every check with its value and threshold."""
+    store = VersionedStore(spark, new_run_dir(spark, "published"))
+    return checked_refresh(spark, _raw_input(sf_dir), store).checks
 
+
+#: Refreshes as (batch years, delivery cutoff). No file belongs to 2024, so the second one must not be published.
+PUBLISHED_IN_TURN = [((2021, 2022, 2023), "2024-03-01 00:00:00"), ((2021, 2022, 2023, 2024), None), ((2022,), None)]
+
+
+def published_silver(spark: SparkSession, sf_dir: str, refreshes=PUBLISHED_IN_TURN) -> DataFrame:
+    """Silver as readers see it after several refreshes, each published only if all its years have rows."""
+    store = VersionedStore(spark, new_run_dir(spark, "published"))
+    any_rows = Thresholds(min_retention_pct=0.0, min_known_region_share=0.0)
+    for years, cutoff in refreshes:
+        checked_refresh(spark, RawInput.in_folder(sf_dir, cutoff), store, years, thresholds=any_rows)
+    if not store.published():
+        return silver_rows(spark, sf_dir).where(F.lit(False))
+    return store.read(SILVER).drop(*M.AUDIT_COLUMNS)

@@ -1,7 +1,8 @@
-"""Quality checks between layers, and a gate that stops a refresh on failure."""
+"""Quality checks between the layers."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,19 +13,13 @@ from strata import model as M
 
 @dataclass(frozen=True)
 class Thresholds:
-    """Agreed minimums. Retention is a percentage of input rows per batch year."""
+    """Agreed minimums per batch year. Retention is a percentage of input rows."""
 
+    min_silver_rows: int = 1
     min_retention_pct: float = 40.0
     min_known_region_share: float = 0.8
 
 
-class QualityGateError(RuntimeError):
-    """Raised when a layer falls below the agreed thresholds."""
-
-
-CHECK_SCHEMA = "check string, batch_year int, value double, threshold double, passed boolean"
-
-
 def _check(df: DataFrame, name: str, value, threshold: float, passed) -> DataFrame:
     return df.select(
         F.lit(name).alias("check"),
@@ -41,16 +36,24 @@ def layer_checks(
     silver: DataFrame,
     gold_income: DataFrame,
     thresholds: Thresholds = Thresholds(),
+    years: Iterable[int] | None = None,
 ) -> DataFrame:
     """One row per check and batch year (NULL year for whole-table checks).
 
+    With ``years`` each of them is checked, also if no line of it arrived;
+    otherwise the years of ``raw`` are.
+
     * bronze_complete: Bronze holds exactly the input rows of the year.
+    * silver_rows: Silver holds rows of the year.
     * silver_retention: percent of input rows kept by Silver.
     * silver_unique_keys: no registration number twice in a year.
     * silver_known_region: share of Silver rows with a known region.
     * gold_income_total: Gold income counts add up to Silver rows with an id.
     """
     raw_n = raw.groupBy(M.BATCH).agg(F.count(F.lit(1)).alias("n_raw"))
+    if years is not None:
+        requested = raw.sparkSession.createDataFrame([(int(year),) for year in years], f"{M.BATCH} int")
+        raw_n = requested.join(raw_n, M.BATCH, "left").select(M.BATCH, F.coalesce("n_raw", F.lit(0)).alias("n_raw"))
     bronze_n = bronze.groupBy(F.col(M.BATCH).alias("_b")).agg(F.count(F.lit(1)).alias("n_bronze"))
     silver_stats = silver.groupBy(F.col(M.BATCH).alias("_s")).agg(
         F.count(F.lit(1)).alias("n_silver"),
@@ -61,7 +64,7 @@ def layer_checks(
     )
     n_bronze = F.coalesce(F.col("n_bronze"), F.lit(0))
     n_silver = F.coalesce(F.col("n_silver"), F.lit(0))
-    retention = F.lit(100.0) * n_silver / F.col("n_raw")
+    retention = F.coalesce(F.try_divide(F.lit(100.0) * n_silver, F.col("n_raw")), F.lit(0.0))
     known = F.try_divide(F.col("n_region").cast("double"), n_silver.cast("double"))
     dup_keys = (
         silver.groupBy(M.BATCH, M.ID).count().where(F.col("count") > 1).groupBy(F.col(M.BATCH).alias("_d")).count()
@@ -78,6 +81,7 @@ def layer_checks(
     )
     checks = [
         _check(per_year, "bronze_complete", n_bronze, 0.0, n_bronze == F.col("n_raw")),
+        _check(per_year, "silver_rows", n_silver, thresholds.min_silver_rows, n_silver >= thresholds.min_silver_rows),
         _check(per_year, "silver_retention", retention, thresholds.min_retention_pct, retention >= thresholds.min_retention_pct),
         _check(per_year, "silver_known_region", known, thresholds.min_known_region_share,
                F.coalesce(known >= thresholds.min_known_region_share, F.lit(True))),
@@ -89,14 +93,3 @@ def layer_checks(
         out = out.unionByName(c)
     return out
 
-
-def enforce(checks: DataFrame) -> DataFrame:
-    """Raise QualityGateError listing failed checks; return the checks otherwise.
-
-    The check table has a handful of rows per batch year, so collecting it is bounded.
-    """
-    failed = checks.where(~F.col("passed")).collect()
-    if failed:
-        lines = [f"{r['check']} (batch {r[M.BATCH]}): {r['value']} vs {r['threshold']}" for r in failed]
-        raise QualityGateError("quality gate failed: " + "; ".join(lines))
-    return checks

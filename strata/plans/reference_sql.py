@@ -497,6 +497,13 @@ SELECT * FROM silver"""
 # Silver of the default years.
 SILVER_DEFAULT_YEARS = f"{_SILVER_WITH}\nSELECT * FROM silver WHERE batch_year IN (2021, 2022, 2023)"
 
+# Silver published for 2021 and 2023 as of 1 March 2024 and then for 2022 from all lines, after a refresh that failed.
+SILVER_AS_PUBLISHED = f"""WITH {_LINES},
+kept AS (SELECT * FROM lines WHERE batch_year IN (2021, 2022, 2023)
+         AND (batch_year = 2022 OR delivered_at < TIMESTAMP '2024-03-01')),
+{_silver_ctes('kept')}
+SELECT * FROM silver"""
+
 # The stored school gap read back by path.
 SCHOOL_GAP_BY_PATH = f"""{_RANKED_GAPS}
 SELECT uf, regiao, nota_media_publica, nota_media_privada, gap_privada_publica FROM sg"""

@@ -24,7 +24,6 @@ from strata.operators.ingest import batch_fingerprint, ingestion_time
 from strata.operators.joins import broadcast_if_bounded
 from strata.plans.bronze import bronze_transform
 from strata.plans.gold import gold_income_scores, gold_school_gap, gold_yearly_gaps
-from strata.plans.quality import Thresholds, enforce, layer_checks
 from strata.plans.silver import enrich, raw_complete, raw_status_valid, retention, silver_transform, type_raw
 from strata.sources.layers import read_layer, read_table, write_partitioned, write_table
 from strata.sources.raw import read_raw_years
@@ -89,10 +88,6 @@ class LayerStore:
     def quarantine(self) -> str:
         return f"{self.base.rstrip('/')}/quarantine"
 
-    @property
-    def checks(self) -> str:
-        return f"{self.base.rstrip('/')}/checks"
-
     def gold(self, name: str) -> str:
         return f"{self.base.rstrip('/')}/gold/{name}"
 
@@ -107,7 +102,6 @@ class RefreshResult:
     retention: DataFrame
     redone: dict[str, list[int]]
     written: dict[str, dict[int, int]] = field(default_factory=dict)
-    checks: DataFrame | None = None
 
 
 def _read_log(spark: SparkSession, store: LayerStore) -> list:
@@ -176,7 +170,6 @@ def layered_refresh(
     source_tag: str = "sintetico_dev",
     resume: bool = False,
     gold_over_stored: bool = False,
-    thresholds: Thresholds | None = None,
     after_layer: Callable[[str, list[int]], None] | None = None,
 ) -> RefreshResult:
     """Land, clean and aggregate the requested exam years, writing every layer.
@@ -188,9 +181,8 @@ def layered_refresh(
 
     With ``resume`` a year's layer is redone only if it is not complete for
     the current input, and a half-written partition is replaced. Any error
-    stops the refresh and leaves earlier writes in place. ``thresholds``
-    turns on the quality gate between Silver and Gold. Returns the stored
-    Silver of the requested years, the stored Gold tables, retention, and the
+    stops the refresh and leaves earlier writes in place (``checked_refresh``
+    replaces nothing before its checks have passed). Returns the stored Silver of the requested years, the stored Gold tables, retention, and the
     rows written per layer and year (counted while writing).
     """
     store = LayerStore(base_path)
@@ -232,16 +224,10 @@ def layered_refresh(
     write_table(retention(stored_bronze, stored_silver), store.retention)
     kept = read_table(spark, store.retention)
     gold_input = read_layer(spark, store.silver) if gold_over_stored else stored_silver
-    checks = None
-    if thresholds is not None:
-        write_table(
-            layer_checks(lines, stored_bronze, stored_silver, gold_income_scores(stored_silver), thresholds), store.checks
-        )
-        checks = enforce(read_table(spark, store.checks))
     g1, g2, g3 = write_gold(gold_input, store)
     if after_layer:
         after_layer("gold", years)
-    return RefreshResult(stored_silver, g1, g2, g3, kept, redone, written, checks)
+    return RefreshResult(stored_silver, g1, g2, g3, kept, redone, written)
 
 
 def reprocess_year(spark: SparkSession, source: RawInput, base_path: str, year: int, source_tag: str = "sintetico_dev") -> RefreshResult:

@@ -8,7 +8,6 @@ from strata import model as M
 from strata.operators.ingest import batch_fingerprint
 from strata.plans import jobs
 from strata.plans.gold import gold_income_scores
-from strata.plans.quality import QualityGateError, Thresholds, enforce, layer_checks
 from strata.plans.refresh import LayerStore, RawInput, layered_refresh
 from strata.sources.layers import read_layer, write_partitioned
 from strata.sources.raw import check_columns, read_layout
@@ -95,19 +94,6 @@ def test_layered_refresh_and_resume(spark, small, scratch):
     assert read_layer(spark, LayerStore(scratch).bronze).count() == src.lines(spark, M.DEFAULT_YEARS).count()
 
 
-def test_quality_gate(spark, small, scratch):
-    src = RawInput.in_folder(small)
-    result = layered_refresh(spark, src, scratch)
-    checks = layer_checks(src.lines(spark, M.DEFAULT_YEARS), read_layer(spark, LayerStore(scratch).bronze), result.silver, result.gold_income)
-    assert all(r.passed for r in checks.collect())
-    strict = layer_checks(
-        src.lines(spark, M.DEFAULT_YEARS), read_layer(spark, LayerStore(scratch).bronze), result.silver,
-        result.gold_income, Thresholds(min_retention_pct=99.0),
-    )
-    with pytest.raises(QualityGateError, match="silver_retention"):
-        enforce(strict)
-
-
 def test_approx_distinct_within_two_percent(spark, data_dir):
     path = f"{data_dir}/sf0.01"
     got = {r[M.BATCH]: r for r in jobs.distinct_candidates_estimate(spark, path).collect()}
@@ -212,17 +198,6 @@ def test_resume_redoes_only_changed_years(spark, small, scratch):
     assert result.silver.count() == jobs.silver_transform(full.lines(spark, M.DEFAULT_YEARS)).count()
 
 
-def test_quality_gate_stops_refresh_before_gold(spark, small, scratch):
-    import os
-
-    with pytest.raises(QualityGateError):
-        layered_refresh(spark, RawInput.in_folder(small), scratch, thresholds=Thresholds(min_retention_pct=99.0))
-    store = LayerStore(scratch)
-    assert read_layer(spark, store.silver).count() > 0
-    local = store.gold(M.GOLD_INCOME).replace("file:", "")
-    assert not os.path.exists(local)
-
-
 def test_rejects_and_silver_partition_the_input(spark, small):
     lines = jobs.raw_lines(spark, small)
     from strata.plans.silver import silver_rejects, silver_transform
