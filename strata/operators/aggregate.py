@@ -29,12 +29,15 @@ def _split(x: Column) -> tuple[Column, Column]:
     return F.when(x.isNotNull(), units).cast(_UNIT_SUM), x - units.cast("double") / F.lit(float(UNITS_PER_ONE))
 
 
+def exact_sum(c) -> Column:
+    """Aggregate sum of a double column that is reproducible across partitionings; NULL without values."""
+    units, rest = _split(_col(c))
+    return F.sum(units).cast("double") / F.lit(float(UNITS_PER_ONE)) + F.sum(rest)
+
+
 def exact_mean(c) -> Column:
     """Aggregate mean of a double column that is reproducible across partitionings."""
-    x = _col(c)
-    units, rest = _split(x)
-    total = F.sum(units).cast("double") / F.lit(float(UNITS_PER_ONE)) + F.sum(rest)
-    return F.try_divide(total, F.count(x).cast("double"))
+    return F.try_divide(exact_sum(c), F.count(_col(c)).cast("double"))
 
 
 def exact_mean_over(c, w: WindowSpec) -> Column:

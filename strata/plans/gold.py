@@ -10,11 +10,14 @@ The three tables measure different things and round at different points:
   low/high income; gaps come from the unrounded means.
 
 Each is a single aggregation over Silver (one shuffle of partial aggregates);
-the conditional means replace per-group Python loops and a pivot.
+the conditional means replace per-group Python loops and a pivot. All three can
+also be built from stored sums and counts (``strata.plans.summary``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,7 +66,11 @@ def band_ordinal(col="faixa_renda") -> Column:
 
 
 def _income(silver: DataFrame, extra_keys: list[str]) -> DataFrame:
-    g = grouped_means(silver, [*extra_keys, M.BAND], INCOME_MEANS, count_col=M.ID)
+    return income_table(grouped_means(silver, [*extra_keys, M.BAND], INCOME_MEANS, count_col=M.ID), extra_keys)
+
+
+def income_table(g: DataFrame, extra_keys: list[str]) -> DataFrame:
+    """Gold income scores from counts and unrounded subject means per Silver band label."""
     overall = sum((F.col(c) for c in INCOME_MEANS), F.lit(0.0)) / F.lit(float(len(INCOME_MEANS)))
     g = g.withColumn("nota_media_geral", overall)
     band = F.when(F.col(M.BAND) == F.lit(M.NOT_STATED), F.lit(None).cast("string")).otherwise(F.col(M.BAND))
@@ -86,7 +93,10 @@ def gold_income_scores_by_year(silver: DataFrame) -> DataFrame:
     return _income(silver.where(F.col(M.YEAR).isNotNull()), [M.YEAR])
 
 
-def _school(silver: DataFrame, keys: list[str], with_count: bool = False) -> DataFrame:
+Mean = Callable[[str, Column], Column]
+
+
+def _school(silver: DataFrame, keys: list[str], with_count: bool = False, mean: Mean = conditional_mean) -> DataFrame:
     rows = silver.where(
         F.col(M.STATE).isNotNull() & F.col(M.REGION).isNotNull() & F.col(M.SCHOOL).isNotNull()
     )
@@ -96,8 +106,8 @@ def _school(silver: DataFrame, keys: list[str], with_count: bool = False) -> Dat
     for label, name in SCHOOL_CELLS.items():
         is_type = F.col(M.SCHOOL) == F.lit(label)
         aggs += [
-            conditional_mean(M.MATH, is_type).alias(f"_mt_{name}"),
-            conditional_mean(M.ESSAY, is_type).alias(f"_rd_{name}"),
+            mean(M.MATH, is_type).alias(f"_mt_{name}"),
+            mean(M.ESSAY, is_type).alias(f"_rd_{name}"),
         ]
     g = rows.groupBy(*keys).agg(*aggs)
     cells = {name: round_half_even((F.col(f"_mt_{name}") + F.col(f"_rd_{name}")) / F.lit(2.0), 1) for name in SCHOOL_CELLS.values()}
@@ -109,9 +119,12 @@ def _school(silver: DataFrame, keys: list[str], with_count: bool = False) -> Dat
     )
 
 
-def gold_school_gap(silver: DataFrame) -> DataFrame:
-    """Per state: school-type means and the private minus public gap, gap descending."""
-    g = _school(silver, [M.STATE, M.REGION])
+def gold_school_gap(silver: DataFrame, mean: Mean = conditional_mean) -> DataFrame:
+    """Per state: school-type means and the private minus public gap, gap descending.
+
+    ``mean`` gives the mean of a Silver column over the rows that meet a condition.
+    """
+    g = _school(silver, [M.STATE, M.REGION], mean=mean)
     return g.orderBy(F.col("gap_privada_publica").desc_nulls_last(), F.col(M.STATE))
 
 
@@ -121,25 +134,25 @@ def gold_school_gap_by_year(silver: DataFrame) -> DataFrame:
     return g.orderBy(F.col(M.YEAR), F.col("gap_privada_publica").desc_nulls_last(), F.col(M.STATE))
 
 
-def yearly_math_means(silver: DataFrame) -> DataFrame:
+def yearly_math_means(silver: DataFrame, mean: Mean = conditional_mean, count: Column | None = None) -> DataFrame:
     """Per exam year: rows and four conditional, unrounded mathematics means."""
     school, band = F.col(M.SCHOOL), F.col(M.BAND)
     return (
         silver.where(F.col(M.YEAR).isNotNull())
         .groupBy(M.YEAR)
         .agg(
-            F.count(F.lit(1)).alias("qtd_participantes"),
-            conditional_mean(M.MATH, school == F.lit(M.PUBLIC)).alias("media_publica"),
-            conditional_mean(M.MATH, school == F.lit(M.PRIVATE)).alias("media_privada"),
-            conditional_mean(M.MATH, band == F.lit(M.LOW_INCOME)).alias("media_renda_baixa"),
-            conditional_mean(M.MATH, band == F.lit(M.HIGH_INCOME)).alias("media_renda_alta"),
+            (F.count(F.lit(1)) if count is None else count).alias("qtd_participantes"),
+            mean(M.MATH, school == F.lit(M.PUBLIC)).alias("media_publica"),
+            mean(M.MATH, school == F.lit(M.PRIVATE)).alias("media_privada"),
+            mean(M.MATH, band == F.lit(M.LOW_INCOME)).alias("media_renda_baixa"),
+            mean(M.MATH, band == F.lit(M.HIGH_INCOME)).alias("media_renda_alta"),
         )
     )
 
 
-def gold_yearly_gaps(silver: DataFrame) -> DataFrame:
+def gold_yearly_gaps(silver: DataFrame, mean: Mean = conditional_mean, count: Column | None = None) -> DataFrame:
     """Per year: school and income mathematics means and gaps, by year."""
-    m = yearly_math_means(silver)
+    m = yearly_math_means(silver, mean, count)
     school_gap = F.col("media_privada") - F.col("media_publica")
     income_gap = F.col("media_renda_alta") - F.col("media_renda_baixa")
     return m.select(

@@ -57,6 +57,7 @@ from strata.plans.silver import (
     silver_transform,
     state_region,
 )
+from strata.plans.summary import KEYS, gold_tables, in_batches, new_batches, replace_batches, summarise
 from strata.session import new_run_dir
 from strata.sources.layers import read_layer, read_table, scan_parquet_sql, write_partitioned, write_table
 from strata.sources.raw import attach_batch_year, read_deliveries, read_layout, stack_layouts, stacked_raw
@@ -575,6 +576,24 @@ def gold_rewrite(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, store.gold(M.GOLD_INCOME))
 
 
+def gold_summary(spark: SparkSession, sf_dir: str, cutoff: str = "2024-03-01 00:00:00") -> DataFrame:
+    """Store the summary that feeds Gold as of ``cutoff``, then replace the batch years with later lines.
+
+    The three Gold tables are written beside it, from the summary alone.
+    """
+    store = LayerStore(new_run_dir(spark, "layers"))
+    lines = raw_lines(spark, sf_dir)
+    first = summarise(silver_transform(delivered_before(lines, cutoff)))
+    write_partitioned(first, store.summary)
+    late = new_batches(lines, cutoff)
+    if late:
+        replace_batches(silver_transform(in_batches(lines, late)), store.summary, late)
+    summary = read_layer(spark, store.summary, schema=first.schema)
+    for name, table in gold_tables(summary).items():
+        write_table(table, store.gold(name))
+    return summary.select(*KEYS, *[c for c in first.columns if c not in KEYS])
+
+
 def school_gap_by_path(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the school-gap Gold table, then query it by path from SQL."""
     path = LayerStore(new_run_dir(spark, "gold")).gold(M.GOLD_SCHOOL)

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from strata import model as M
 from strata.operators.ingest import ingestion_time
 from strata.plans.bronze import bronze_transform
-from strata.plans.gold import gold_income_scores, gold_school_gap, gold_yearly_gaps
 from strata.plans.quality import Thresholds, layer_checks
 from strata.plans.refresh import RawInput, input_fingerprints
 from strata.plans.silver import silver_transform
+from strata.plans.summary import gold_tables, summarise
 from strata.sources.versions import VersionedStore, replaced
 
-BRONZE, SILVER, CHECKS = "bronze", "silver", "checks"
+BRONZE, SILVER, SUMMARY, CHECKS = "bronze", "silver", "summary", "checks"
 
 
 @dataclass
@@ -47,8 +47,8 @@ def checked_refresh(
     """Land and clean the requested batch years, check them, and only then publish.
 
     If every check passes, Bronze and Silver of these years replace the
-    published ones, and the three Gold tables are built anew from all Silver
-    then published; readers see all of it at once. If a check fails, or the run
+    published ones, and the three Gold tables are built anew from the summaries
+    of all Silver then published; readers see all of it at once. If a check fails, or the run
     stops midway, every published layer stays as it was. The checks are stored
     in either case.
     """
@@ -60,17 +60,14 @@ def checked_refresh(
     cleaned = store.write_years(silver_transform(bronze), SILVER, years)
     silver = store.read_parts(cleaned, SILVER)
 
-    results = store.write_table(layer_checks(lines, bronze, silver, gold_income_scores(silver), thresholds, years), CHECKS)
+    summed = store.write_years(summarise(silver), SUMMARY, years)
+    income = gold_tables(store.read_parts(summed, SUMMARY))[M.GOLD_INCOME]
+    results = store.write_table(layer_checks(lines, bronze, silver, income, thresholds, years), CHECKS)
     checks = store.read_parts([results], CHECKS)
     failed: dict[int | None, list[str]] = {}
     for row in checks.where(~F.col("passed")).orderBy(M.BATCH, "check").collect():
         failed.setdefault(row[M.BATCH], []).append(row["check"])
     if not failed:
-        all_silver = store.read_parts(replaced(store.published(), cleaned), SILVER)
-        gold = {
-            M.GOLD_INCOME: gold_income_scores(all_silver),
-            M.GOLD_SCHOOL: gold_school_gap(all_silver),
-            M.GOLD_YEARLY: gold_yearly_gaps(all_silver),
-        }
-        store.publish([*landed, *cleaned, *[store.write_table(df, name) for name, df in gold.items()]])
+        tables = gold_tables(store.read_parts(replaced(store.published(), summed), SUMMARY))
+        store.publish([*landed, *cleaned, *summed, *[store.write_table(df, name) for name, df in tables.items()]])
     return CheckedRefresh(checks, failed)

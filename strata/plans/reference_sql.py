@@ -497,6 +497,12 @@ SELECT * FROM silver"""
 # Silver of the default years.
 SILVER_DEFAULT_YEARS = f"{_SILVER_WITH}\nSELECT * FROM silver WHERE batch_year IN (2021, 2022, 2023)"
 
+# Rows and score sums of Silver per batch year, exam year, state, school type and income band.
+SILVER_SUMS = f"""{_SILVER_WITH}
+SELECT batch_year, ano, uf, tipo_escola, faixa_renda, count(*) AS qtd_participantes,
+       {", ".join(f"CAST(sum(CAST({c} AS DECIMAL(18,6))) AS DOUBLE) AS {c.replace('nota_', 'soma_', 1)}" for c in M.SCORES)}
+FROM silver GROUP BY ALL"""
+
 # Silver published for 2021 and 2023 as of 1 March 2024 and then for 2022 from all lines, after a refresh that failed.
 SILVER_AS_PUBLISHED = f"""WITH {_LINES},
 kept AS (SELECT * FROM lines WHERE batch_year IN (2021, 2022, 2023)

@@ -23,8 +23,8 @@ from strata.operators.clean import keep_first
 from strata.operators.ingest import batch_fingerprint, ingestion_time
 from strata.operators.joins import broadcast_if_bounded
 from strata.plans.bronze import bronze_transform
-from strata.plans.gold import gold_income_scores, gold_school_gap, gold_yearly_gaps
 from strata.plans.silver import enrich, raw_complete, raw_status_valid, retention, silver_transform, type_raw
+from strata.plans.summary import gold_tables, summarise
 from strata.sources.layers import read_layer, read_table, write_partitioned, write_table
 from strata.sources.raw import read_raw_years
 
@@ -88,6 +88,10 @@ class LayerStore:
     def quarantine(self) -> str:
         return f"{self.base.rstrip('/')}/quarantine"
 
+    @property
+    def summary(self) -> str:
+        return f"{self.base.rstrip('/')}/summary"
+
     def gold(self, name: str) -> str:
         return f"{self.base.rstrip('/')}/gold/{name}"
 
@@ -150,13 +154,13 @@ def input_fingerprints(lines: DataFrame, years: Iterable[int]) -> dict[int, tupl
 
 
 def write_gold(silver: DataFrame, store: LayerStore) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Rebuild and replace the three Gold tables; return them as stored."""
+    """Rebuild and replace the summary of ``silver`` and the three Gold tables; return these as stored.
+
+    Silver is read once: all three tables come from the stored summary.
+    """
     spark = silver.sparkSession
-    tables = {
-        M.GOLD_INCOME: gold_income_scores(silver),
-        M.GOLD_SCHOOL: gold_school_gap(silver),
-        M.GOLD_YEARLY: gold_yearly_gaps(silver),
-    }
+    write_table(summarise(silver), store.summary)
+    tables = gold_tables(read_table(spark, store.summary))
     for name, df in tables.items():
         write_table(df, store.gold(name))
     return tuple(read_table(spark, store.gold(name)) for name in tables)

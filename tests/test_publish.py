@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strata import model as M
 from strata.plans.gold import gold_income_scores, gold_yearly_gaps
-from strata.plans.publish import BRONZE, SILVER, checked_refresh
+from strata.plans.publish import BRONZE, SILVER, SUMMARY, checked_refresh
 from strata.plans.quality import Thresholds
 from strata.plans.refresh import RawInput
 from strata.plans.silver import silver_transform
@@ -60,7 +60,7 @@ def test_failed_or_stopped_refresh_changes_nothing(spark, data_dir, scratch, mon
     assert store.published() == []
     assert checked_refresh(spark, early, store, [2021, 2022]).published
     before = snapshot(store)
-    assert set(before) == {BRONZE, SILVER, M.GOLD_INCOME, M.GOLD_SCHOOL, M.GOLD_YEARLY}
+    assert set(before) == {BRONZE, SILVER, SUMMARY, M.GOLD_INCOME, M.GOLD_SCHOOL, M.GOLD_YEARLY}
 
     absent = checked_refresh(spark, source, store, [2022, 2030])
     assert not absent.published and list(absent.failed) == [2030] and "silver_rows" in absent.failed[2030]

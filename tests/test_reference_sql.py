@@ -73,6 +73,7 @@ CASES = [
     (jobs.unlisted_codes, S.UNLISTED_CODES),
     (jobs.city_resources_stored, S.CITY_RESOURCES),
     (jobs.candidate_versions, S.CANDIDATE_VERSIONS),
+    (jobs.gold_summary, S.SILVER_SUMS),
     (jobs.published_silver, S.SILVER_AS_PUBLISHED),
 ]
 
