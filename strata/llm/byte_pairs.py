@@ -17,6 +17,9 @@ from strata.llm.text import byte_slices, text_column
 
 #: The split pattern published with the vocabulary: contractions, words, numbers, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRE_TOKEN = regex.compile(SPLIT_PATTERN)
+_SPACE = regex.compile(r"\s")
+_LONG_SPACE = regex.compile(r"(?<!\s)\s{10000,}")
 _BATCH_BYTES = 4 << 20
 
 
@@ -31,46 +34,55 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def split_points(text: str, chunk: int, overlap: int) -> list[int]:
-    """Where a long text can be cut so that its pieces encode as the whole does.
+    """Where a text can be cut so that its pieces encode as the whole does.
 
     Chunks of ``chunk`` characters, each reading on for ``overlap`` more, are
     divided into pre-tokens independently of each other. A chunk that starts
-    inside a pre-token soon falls in step with the one before: from the first
-    border both agree on, all further borders are the same. The cut is made
-    there. Borders after white space are passed over, since the pattern looks
-    ahead past them, and so is the end of a chunk's view. Chunks that never
-    agree (one pre-token longer than the overlap) are read again as one.
+    inside a pre-token soon falls in step with the one before, and is cut off at
+    the first border that both agree on, or where a word ends before white
+    space, which is a border from wherever one starts to read. Borders after
+    white space are passed over, since the pattern looks ahead past them, and
+    so is the end of a chunk's view. A chunk without such a border stays
+    joined to the one before. Every chunk is read once.
     """
-    pattern = regex.compile(SPLIT_PATTERN)
 
     def borders(start: int) -> list[int]:
         stop = min(start + chunk + overlap, len(text))
-        return [m.end() for m in pattern.finditer(text, start, stop) if m.end() < stop and not text[m.end() - 1].isspace()]
+        return [m.end() for m in _PRE_TOKEN.finditer(text, start, stop) if m.end() < stop and not text[m.end() - 1].isspace()]
 
-    cuts, own = [0], borders(0)
+    cuts, known = [0], set(borders(0))
     for start in range(chunk, len(text), chunk):
         following = borders(start)
-        known = set(own)
-        cut = next((b for b in following if b in known), None)
-        if cut is None:
-            stop = min(start + chunk + overlap, len(text))
-            seen = pattern.finditer(text, own[-1] if own else cuts[-1], stop)
-            own = [m.end() for m in seen if m.end() < stop and not text[m.end() - 1].isspace()] or own
-        else:
+        cut = next((b for b in following if b in known or _SPACE.match(text, b)), None)
+        if cut is not None:
             cuts.append(cut)
-            own = [b for b in following if b >= cut]
+            known = {b for b in following if b >= cut}
     return [*cuts, len(text)]
 
 
-def encoder(ranks: dict[bytes, int], chunk: int = 1 << 16, overlap: int = 1 << 10) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids, without special tokens."""
+def encoder(ranks: dict[bytes, int], chunk: int = 1 << 12, overlap: int = 1 << 7) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids, without special tokens.
+
+    Very long white space is encoded apart: it is one pre-token, up to its last
+    character if a word follows, but too long for the tokenizer's own pattern.
+    """
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    undivided = tiktoken.Encoding("undivided", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
 
-    def encode(text: str) -> np.ndarray:
-        if len(text) <= chunk + overlap:
-            return encoding.encode_to_numpy(text, disallowed_special=())
+    def pieces(text: str) -> Iterator[np.ndarray]:
         cuts = split_points(text, chunk, overlap)
-        return np.concatenate([encoding.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in zip(cuts, cuts[1:])])
+        for start, end in zip(cuts, cuts[1:]):
+            yield encoding.encode_to_numpy(text[start:end], disallowed_special=())
+
+    def encode(text: str) -> np.ndarray:
+        ids, at = [], 0
+        for space in _LONG_SPACE.finditer(text):
+            end = space.end() - (space.end() < len(text))
+            ids += pieces(text[at : space.start()])
+            ids.append(undivided.encode_to_numpy(text[space.start() : end], disallowed_special=()))
+            at = end
+        ids += pieces(text[at:])
+        return np.concatenate(ids)
 
     return encode
 

@@ -55,7 +55,7 @@ def directory(keys: DataFrame, rule: IndexRule) -> DataFrame:
     A slot is a key's first ``directory_bits`` bits; a bucket is named by its first slot.
     """
     slot = F.shiftrightunsigned("key", 64 - rule.directory_bits).alias("slot")
-    slots = stored(keys.groupBy(slot).agg(F.count("*").alias("n")), "slots").withColumn("bucket", F.lit(0).cast("long"))
+    slots = stored(keys.groupBy(slot).agg(F.count("*").alias("n")).withColumn("bucket", F.lit(0).cast("long")), "slots")
     for bit in reversed(range(rule.directory_bits)):
         sizes = slots.groupBy("bucket").agg(F.sum("n").alias("size"))
         overfull = stored(sizes.where(F.col("size") > rule.bucket_keys), "overfull")
