@@ -5,7 +5,7 @@ from strata.llm.site_style import extract_main_text
 
 def test_same_text_on_small_and_large_sites(spark):
     rows, want = [], {}
-    for pages in (4, 12, 60):
+    for pages in (2, 3, 12, 60):
         for tag in ("section", "article"):
             for i in range(pages):
                 steps = f"<h2>Ingredients</h2><p>flour {i}</p><h2>Method</h2><p>bake {i}</p>"
