@@ -43,6 +43,28 @@ def test_lines_are_placed_by_their_own_header_or_rejected(spark):
     }
 
 
+def test_headers_with_unusual_extra_columns(spark):
+    # Made-up headers: another spelling, a reserved name, repeated names, columns without a name, a dot and a quote in a name.
+    headers = {
+        "a.csv": ["TP_LINGUA", "line_no"], "b.csv": ["TP_Lingua", "", ""], "c.csv": ["x", "x", "NU_ANO"], "d.csv": ["nu_ano", "a.b`c", "X_2"],
+    }
+    lines = []
+    for name, extra in headers.items():
+        lines += [(name, 2022, 1, ";".join([HEADER, *extra])), (name, 2022, 2, ";".join([VALUES, *[f"{name[0]}{i}" for i in range(len(extra))]]))]
+    loaded = load_lines(spark.createDataFrame(lines, "source_file string, exam_year int, line_no long, line string"))
+    assert loaded.rejected.collect() == []
+    rows = {r.source_file: {k: v for k, v in r.asDict().items() if k not in M.RAW_COLUMNS and v is not None} for r in loaded.rows.collect()}
+    common = {"line_no": 2, M.BATCH: 2022}
+    assert rows == {
+        "a.csv": {"TP_LINGUA": "a0", "line_no_2": "a1", "source_file": "a.csv", **common},
+        "b.csv": {"TP_Lingua_2": "b0", "unnamed": "b1", "unnamed_2": "b2", "source_file": "b.csv", **common},
+        "c.csv": {"x": "c0", "x_3": "c1", "NU_ANO_3": "c2", "source_file": "c.csv", **common},
+        "d.csv": {"nu_ano_2": "d0", "a.b`c": "d1", "X_2": "d2", "source_file": "d.csv", **common},
+    }
+    assert all(r.NU_ANO == "2022" for r in loaded.rows.collect())
+    assert len({c.lower() for c in loaded.rows.columns}) == len(loaded.rows.columns)
+
+
 def test_no_lines_give_an_empty_table(spark):
     loaded = load_lines(spark.createDataFrame([], "source_file string, exam_year int, line_no long, line string"))
     assert loaded.rows.collect() == [] and loaded.rejected.collect() == []
