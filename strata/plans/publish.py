@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from strata import model as M
 from strata.operators.ingest import ingestion_time
 from strata.plans.bronze import bronze_transform
+from strata.plans.fingerprints import file_fingerprints, year_fingerprints
 from strata.plans.quality import Thresholds, layer_checks
-from strata.plans.refresh import RawInput, input_fingerprints
+from strata.plans.refresh import RawInput
 from strata.plans.silver import silver_transform
 from strata.plans.summary import gold_tables, summarise
+from strata.session import shared_root
 from strata.sources.versions import VersionedStore, replaced
 
 BRONZE, SILVER, SUMMARY, CHECKS = "bronze", "silver", "summary", "checks"
@@ -52,9 +54,11 @@ def checked_refresh(
     stops midway, every published layer stays as it was. The checks are stored
     in either case.
     """
+    shared_root(spark)
     years = sorted({int(year) for year in years})
     lines = source.lines(spark, years)
-    prints = {year: digest for year, (digest, _) in input_fingerprints(lines, years).items()}
+    files = file_fingerprints(lines, f"{store.base}/_file_fingerprints")
+    prints = {year: year_print.content for year, year_print in year_fingerprints(files, years).items()}
     landed = store.write_years(bronze_transform(lines, source_tag, ingestion_time(), prints), BRONZE, years)
     bronze = store.read_parts(landed, BRONZE)
     cleaned = store.write_years(silver_transform(bronze), SILVER, years)

@@ -13,18 +13,20 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import model as M
 from strata.operators.clean import keep_first
-from strata.operators.ingest import batch_fingerprint, ingestion_time
+from strata.operators.ingest import ingestion_time
 from strata.operators.joins import broadcast_if_bounded
 from strata.plans.bronze import bronze_transform
+from strata.plans.fingerprints import YearPrint, file_fingerprints, year_fingerprints
 from strata.plans.silver import enrich, raw_complete, raw_status_valid, retention, silver_transform, type_raw
 from strata.plans.summary import gold_tables, summarise
+from strata.session import shared_root
 from strata.sources.layers import read_layer, read_table, write_partitioned, write_table
 from strata.sources.raw import read_raw_years
 
@@ -88,6 +90,10 @@ class LayerStore:
     def quarantine(self) -> str:
         return f"{self.base.rstrip('/')}/quarantine"
 
+    @property
+    def prints(self) -> str:
+        return f"{self.base.rstrip('/')}/_file_fingerprints"
+
     @property
     def summary(self) -> str:
         return f"{self.base.rstrip('/')}/summary"
@@ -115,18 +121,21 @@ def _read_log(spark: SparkSession, store: LayerStore) -> list:
     return spark.read.schema(LOG_SCHEMA).parquet(store.log).collect()
 
 
-def _append_log(spark: SparkSession, store: LayerStore, layer: str, entries: dict, run_id: str) -> None:
-    now = datetime.now().isoformat()
-    rows = [(layer, int(y), fp, int(n), run_id, now) for y, (fp, n) in entries.items()]
+def _append_log(spark: SparkSession, store: LayerStore, layer: str, years: list[int], run_id: str, prints: dict[int, YearPrint]) -> None:
+    """Log the end of a layer's write, or its start if there are no ``prints`` yet. Times are UTC, which no clock change turns back."""
+    now = datetime.now(timezone.utc).isoformat()
+    ended = {y: (prints[y].whole, prints[y].rows) if prints else ("", 0) for y in years}
+    rows = [(layer, y, fp, n, run_id, now) for y, (fp, n) in ended.items()]
     spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(store.log)
 
 
-def completed_years(spark: SparkSession, store: LayerStore, prints: dict[int, tuple]) -> dict[str, set[int]]:
+def completed_years(spark: SparkSession, store: LayerStore, prints: dict[int, YearPrint]) -> dict[str, set[int]]:
     """Years whose Bronze and Silver were completely written from the current input.
 
     A write is logged when it starts, without a fingerprint, and when it ends;
     a layer of a year is complete when its latest log entry carries the
-    year's current fingerprint; Silver also has to be newer than Bronze.
+    year's current fingerprint (of its lines and of how they were delivered);
+    Silver also has to be newer than Bronze.
     The log holds a few rows per run and year, so it is read on the driver.
     """
     latest: dict[tuple[str, int], object] = {}
@@ -135,7 +144,7 @@ def completed_years(spark: SparkSession, store: LayerStore, prints: dict[int, tu
         if key not in latest or r["finished_at"] >= latest[key]["finished_at"]:
             latest[key] = r
     done: dict[str, set[int]] = {"bronze": set(), "silver": set()}
-    for y, (fp, _) in prints.items():
+    for y, fp in {y: year_print.whole for y, year_print in prints.items()}.items():
         b, s = latest.get(("bronze", y)), latest.get(("silver", y))
         if b is not None and b["fingerprint"] == fp:
             done["bronze"].add(y)
@@ -144,15 +153,6 @@ def completed_years(spark: SparkSession, store: LayerStore, prints: dict[int, tu
     return done
 
 
-def input_fingerprints(lines: DataFrame, years: Iterable[int]) -> dict[int, tuple]:
-    """Fingerprint and row count per requested year (one small row per year)."""
-    got = {
-        r[M.BATCH]: (r["_file_hash"], r["linhas"])
-        for r in batch_fingerprint(lines, M.BATCH, M.CANDIDATE_COLUMNS).collect()
-    }
-    return {int(y): got.get(int(y), ("empty", 0)) for y in years}
-
-
 def write_gold(silver: DataFrame, store: LayerStore) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Rebuild and replace the summary of ``silver`` and the three Gold tables; return these as stored.
 
@@ -189,11 +189,12 @@ def layered_refresh(
     replaces nothing before its checks have passed). Returns the stored Silver of the requested years, the stored Gold tables, retention, and the
     rows written per layer and year (counted while writing).
     """
+    shared_root(spark)
     store = LayerStore(base_path)
     years = sorted({int(y) for y in years})
     run_id = uuid.uuid4().hex
     lines = source.lines(spark, years)
-    prints = input_fingerprints(lines, years)
+    prints = year_fingerprints(file_fingerprints(lines, store.prints), years)
     done = completed_years(spark, store, prints) if resume else {"bronze": set(), "silver": set()}
     redone: dict[str, list[int]] = {}
     written: dict[str, dict[int, int]] = {}
@@ -204,11 +205,11 @@ def layered_refresh(
             lines.where(F.col(M.BATCH).isin(bronze_todo)),
             source_tag,
             ingestion_time(),
-            fingerprints={y: prints[y][0] for y in bronze_todo},
+            fingerprints={y: prints[y].content for y in bronze_todo},
         )
-        _append_log(spark, store, "bronze", {y: ("", 0) for y in bronze_todo}, run_id)
+        _append_log(spark, store, "bronze", bronze_todo, run_id, {})
         written["bronze"] = write_partitioned(bronze, store.bronze, years=bronze_todo)
-        _append_log(spark, store, "bronze", {y: prints[y] for y in bronze_todo}, run_id)
+        _append_log(spark, store, "bronze", bronze_todo, run_id, prints)
         redone["bronze"] = bronze_todo
         if after_layer:
             after_layer("bronze", bronze_todo)
@@ -216,9 +217,9 @@ def layered_refresh(
     silver_todo = [y for y in years if y not in done["silver"] or y in bronze_todo]
     if silver_todo:
         silver = silver_transform(read_layer(spark, store.bronze, silver_todo))
-        _append_log(spark, store, "silver", {y: ("", 0) for y in silver_todo}, run_id)
+        _append_log(spark, store, "silver", silver_todo, run_id, {})
         written["silver"] = write_partitioned(silver, store.silver, years=silver_todo)
-        _append_log(spark, store, "silver", {y: prints[y] for y in silver_todo}, run_id)
+        _append_log(spark, store, "silver", silver_todo, run_id, prints)
         redone["silver"] = silver_todo
         if after_layer:
             after_layer("silver", silver_todo)

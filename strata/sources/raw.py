@@ -17,6 +17,10 @@ from strata import model as M
 from strata.operators.joins import DEFAULT_BROADCAST_ROWS, row_count_at_most
 
 
+# Up to this many file names are pushed down to the scan of the raw tables.
+PUSHED_FILES = 1000
+
+
 def check_columns(available: Iterable[str], required: Iterable[str], what: str) -> None:
     """Fail before reading rows if a required column is absent, naming each one."""
     present = set(available)
@@ -116,7 +120,9 @@ def read_raw_years(
 
     Each layout is read with its own declared schema and restricted to the
     requested years by an inner join with the manifest (lines of unlisted
-    files are not read into the result); the layouts are stacked by name.
+    files are not read into the result); the layouts are stacked by name. The
+    names of the years' files also go to the scan, so that stored data of other
+    years is skipped unread where it lies apart.
     """
     years = [int(y) for y in years]
     deliveries = read_deliveries(spark, deliveries_path)
@@ -124,6 +130,10 @@ def read_raw_years(
     if row_count_at_most(deliveries, DEFAULT_BROADCAST_ROWS):
         listed = F.broadcast(listed)
     frames = [read_layout(spark, raw_path, M.BASE_LAYOUT), read_layout(spark, wide_path, M.WIDE_LAYOUT)]
+    names = [r["source_file"] for r in listed.select("source_file").limit(PUSHED_FILES + 1).collect()]
+    if len(names) <= PUSHED_FILES:
+        # Parquet skips row groups that hold none of these files.
+        frames = [frame.where(F.col("source_file").isin(names)) for frame in frames]
     stacked = stack_layouts(*frames)
     stacked = stacked.join(listed, on="source_file", how="inner").select(*stacked.columns, M.BATCH)
     return stacked.select(*M.STACKED_COLUMNS, M.BATCH)
