@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.store import small_batches
 from strata.llm.text import byte_slices, text_column
+from strata.operators.joins import broadcast_if_bounded
 
 
 @dataclass(frozen=True)
@@ -192,14 +193,19 @@ def predict_language(docs: DataFrame, labelled: DataFrame, rule: LanguageRule =
     text that is null or has no letter is ``und`` with score 0, as is every
     text if nothing is labelled. One row per input row; other columns are ignored.
     """
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     middle = F.greatest(F.lit(1), F.floor((F.char_length("text") - rule.excerpt) / 2).cast("int"))
+    lettered = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("lang", "text", F.xxhash64("text").alias("hash"))
+    # Of each language, the texts with the smallest hashes. Hashes are evenly spread, so those below twice the
+    # wanted share are enough: only these are moved, cut to an excerpt, and copies of a text count once.
+    different = broadcast_if_bounded(lettered.groupBy("lang").agg(F.approx_count_distinct("hash").alias("different")))
+    share = (F.col("hash").cast("double") + 2.0**63) / 2.0**64
+    likely = lettered.join(different, "lang").where(share * F.col("different") < 2 * rule.texts + 10)
+    excerpts = likely.select("lang", "hash", F.substring("text", middle, F.lit(rule.excerpt)).alias("text")).groupBy("lang", "hash")
     known = (
-        labelled.where("lang is not null and text rlike '\\\\p{L}'")
-        .select("lang", "text")
-        .withColumn("rank", F.row_number().over(by_hash))
+        excerpts.agg(F.min("text").alias("text"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
         .where(F.col("rank") <= rule.texts)
-        .select("lang", F.substring("text", middle, F.lit(rule.excerpt)).alias("text"))
+        .select("lang", "text")
         .toArrow()
     )
     texts = docs.select(

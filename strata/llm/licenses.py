@@ -186,6 +186,18 @@ class TokenAutomaton:
         return end
 
 
+def _plain_marks(data: np.ndarray) -> np.ndarray:
+    """The bytes with typographic quotes and dashes (U+2010 to U+201F) as spaces, which part words as their ASCII forms do."""
+    at = np.flatnonzero(data[:-2] == 0xE2)
+    at = at[(data[at + 1] == 0x80) & (data[at + 2] >= 0x90) & (data[at + 2] <= 0x9F)]
+    if not len(at):
+        return data
+    plain = data.copy()
+    for i in range(3):
+        plain[at + i] = 0x20
+    return plain
+
+
 def _scan(phrases: dict[str, str], templates: dict[str, str]) -> Callable:
     named = [(label, np.array(_word_keys(phrase), dtype=np.uint64)) for phrase, label in phrases.items()]
     automata = [(label.split("/")[0], TokenAutomaton.compile(template)) for label, template in templates.items()]
@@ -219,16 +231,23 @@ def _scan(phrases: dict[str, str], templates: dict[str, str]) -> Callable:
             sizes, found, matched = [], [], []
             for at, data, offsets in byte_slices(text_column(batch, "text")):
                 words = find_words(data, offsets, ALPHANUMERIC)
+                plain = _plain_marks(data)
+                wording = words if plain is data else find_words(plain, offsets, ALPHANUMERIC)
                 sizes += np.diff(words.bounds).tolist()
                 begin = len(found)
                 found += [[] for _ in range(len(offsets) - 1)]
                 matched += [[] for _ in range(len(offsets) - 1)]
-                hits = np.flatnonzero(np.logical_or.reduce([words.keys == k for k in keywords]))
-                for text in np.unique(np.searchsorted(words.bounds, hits, side="right") - 1).tolist():
+                hits = np.flatnonzero(np.logical_or.reduce([wording.keys == k for k in keywords]))
+                for text in np.unique(np.searchsorted(wording.bounds, hits, side="right") - 1).tolist():
                     keys = words.keys[words.bounds[text] : words.bounds[text + 1]]
                     for label, phrase in named:
                         found[begin + text] += [{"label": label, "start": int(p)} for p in phrase_places(keys, phrase)]
-                    matched[begin + text] += [{"label": n, "start": a, "end": b} for n, a, b in notices(keys)]
+                    first, last = wording.bounds[text : text + 2]
+                    for label, start, end in notices(wording.keys[first:last]):
+                        # Places count the words of the text itself.
+                        ends = wording.starts[[first + start, first + end - 1]]
+                        start, end = (np.searchsorted(words.starts, ends, side="right") - 1 - words.bounds[text]).tolist()
+                        matched[begin + text].append({"label": label, "start": start, "end": end + 1})
             place = [("label", pa.string()), ("start", pa.int64())]
             yield pa.record_batch(
                 {
@@ -250,7 +269,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> Dat
     are all places of the names in ``PHRASES``. ``notices`` are texts that match
     a template: each template is compiled into an automaton over words, which
     accepts only its exact mandatory wording, with or without the optional parts
-    and with any words in the replaceable ones. One row per input row; a null
+    and with any words in the replaceable ones; typographic quotes and dashes are no wording. One row per input row; a null
     or empty text has nothing. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

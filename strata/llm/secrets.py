@@ -240,6 +240,15 @@ class SecretScanner:
                 yield m.start(), rule, rest.end() if rest else m.end()
 
 
+def code_points_before(data: bytes, places: set[int]) -> dict[int, int]:
+    """How many code points lie before each of these byte positions, counted in one pass."""
+    counts, at, passed = {}, 0, 0
+    for place in sorted(places):
+        passed += len(data[at:place].decode())
+        counts[place], at = passed, place
+    return counts
+
+
 def _scanner(rules: tuple[SecretRule, ...]) -> Callable[[], SecretScanner]:
     table, marks = compile_rules([rule.pattern for rule in rules])
     return lambda: SecretScanner(rules, table, marks)
@@ -260,9 +269,8 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
             for text in text_column(batch, "text").cast(pa.binary()):
                 data = text.as_py()
                 spans = scan(data)
-                if spans:
-                    spans = [(kind, len(data[:a].decode()), len(data[:b].decode())) for a, b, kind in spans]
-                out.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
+                place = code_points_before(data, {place for a, b, _ in spans for place in (a, b)})
+                out.append([{"kind": kind, "start": place[a], "end": place[b]} for a, b, kind in spans])
             kinds = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
             yield pa.record_batch({"doc_id": batch.column(0), "secrets": pa.array(out, type=kinds)})
 

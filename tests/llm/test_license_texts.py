@@ -29,3 +29,14 @@ def test_whole_and_altered_texts(label):
     assert label in _labels("Copyright 2020. " + text + " And more.")
     assert label not in _labels(" ".join([*words[:half], "never", *words[half:]]))
     assert label not in _labels(" ".join(words[:half]))
+
+
+def test_typographic_marks_are_no_wording():
+    text = licenses.re.sub(r"<<var \d+-\d+>>", "someone", licenses.TEMPLATES["mit-text"]).replace("<<optional>>", "").replace("<<end>>", "")
+    quoted = " ".join(f"\u201c{word}\u201d" if word.lower().startswith("software") else word for word in text.split())
+    batch = pa.record_batch({"doc_id": pa.array([1, 2]), "text": pa.array(["é \u2014 one\u2014two " + quoted + " \u2018end\u2019", "\u201c"])})
+    found = next(SCAN([batch]))
+    (notice,) = [n for n in found["notices"][0].as_py() if n["label"] == "mit-text"]
+    # The document's own words: three before the notice (a dash is one) and one after it.
+    assert "\u201c" in quoted and found["n_words"].to_pylist()[0] == notice["end"] + 1
+    assert notice["start"] == 3 and found["notices"][1].as_py() == []
