@@ -72,6 +72,12 @@ def read_layer(
     return df
 
 
+def stored_at(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``, on whatever file system it names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace a whole unpartitioned table (Gold tables are a few dozen rows)."""
     df.coalesce(1).write.mode("overwrite").parquet(path)

@@ -15,12 +15,12 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import model as M
+from strata.sources.layers import stored_at
 
 PUBLICATIONS_SCHEMA = "version long, layer string, batch_year int, folder string, columns string"
 
@@ -52,12 +52,9 @@ class VersionedStore:
 
     def _latest(self) -> tuple[int, list[Part]]:
         """Number and parts of the latest publication: a row per layer and year."""
-        try:
-            published = self.spark.read.schema(PUBLICATIONS_SCHEMA).parquet(self._publications)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        if not stored_at(self.spark, self._publications):
             return 0, []
+        published = self.spark.read.schema(PUBLICATIONS_SCHEMA).parquet(self._publications)
         version = published.agg(F.max("version")).first()[0] or 0
         rows = published.where(F.col("version") == version).drop("version").collect()
         return version, [Part(**row.asDict()) for row in rows]
