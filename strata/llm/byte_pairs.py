@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,11 @@ def encoder(ranks: dict[bytes, int], chunk: int = 1 << 12, overlap: int = 1 << 7
     character if a word follows, but too long for the tokenizer's own pattern.
     """
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    undivided = tiktoken.Encoding("undivided", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    @cache
+    def undivided() -> tiktoken.Encoding:
+        # Each tokenizer holds the whole vocabulary, and few texts need this one.
+        return tiktoken.Encoding("undivided", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
 
     def pieces(text: str) -> Iterator[np.ndarray]:
         cuts = split_points(text, chunk, overlap)
@@ -79,7 +84,7 @@ def encoder(ranks: dict[bytes, int], chunk: int = 1 << 12, overlap: int = 1 << 7
         for space in _LONG_SPACE.finditer(text):
             end = space.end() - (space.end() < len(text))
             ids += pieces(text[at : space.start()])
-            ids.append(undivided.encode_to_numpy(text[space.start() : end], disallowed_special=()))
+            ids.append(undivided().encode_to_numpy(text[space.start() : end], disallowed_special=()))
             at = end
         ids += pieces(text[at:])
         return np.concatenate(ids)
