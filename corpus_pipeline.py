@@ -43,7 +43,9 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     The vocabulary is read from the folder named by the environment variable TOKENIZER_DIR.
     """
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return decode_ids(encode_texts(docs, ranks), ranks).select(
+    # Stored in between, so that no executor runs encoders and decoders side by side.
+    encoded = stored(encode_texts(docs, ranks), "token-ids")
+    return decode_ids(encoded, ranks).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         "ids",
