@@ -37,6 +37,8 @@ from strata.plans import analyses as A
 from strata.plans import gold as G
 from strata.plans import reports as R
 from strata.plans.bronze import bronze_transform
+from strata.plans.drift import score_drift
+from strata.plans.effects import adjusted_gaps
 from strata.plans.publish import SILVER, checked_refresh
 from strata.plans.quality import Thresholds
 from strata.plans.refresh import (
@@ -48,6 +50,7 @@ from strata.plans.refresh import (
     reprocess_year,
     write_gold,
 )
+from strata.plans.release import release_levels, released, withheld
 from strata.plans.silver import (
     income_band,
     income_description,
@@ -632,6 +635,26 @@ def candidate_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return A.result_history(raw_lines(spark, sf_dir))
 
 
+def effects_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per exam year: what income, school type and region are each worth, the other two held equal."""
+    return adjusted_gaps(silver_rows(spark, sf_dir))
+
+
+def open_results(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+    """Results for open use, each alike to at least k - 1 others; stored, with counts of withheld candidates beside them."""
+    silver = silver_rows(spark, sf_dir)
+    levels = _replaced(spark, "release_levels", release_levels(silver, k))
+    _replaced(spark, "release_withheld", withheld(levels))
+    return _replaced(spark, "release", released(silver, levels))
+
+
+def file_score_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per delivered file and subject: distance of its scores from the rest of the year, and the nearest subject."""
+    src = _raw_input(sf_dir)
+    wide = read_layout(spark, src.wide_path, M.WIDE_LAYOUT)
+    return score_drift([base_lines(spark, sf_dir), wide], read_deliveries(spark, src.deliveries_path))
+
+
 # ---------------------------------------------------------------- reports
 
 

@@ -667,3 +667,48 @@ v AS (SELECT * FROM o WHERE nth = 1 OR row({_VERSIONED}) IS DISTINCT FROM before
 SELECT batch_year, numero_inscricao, row_number() OVER k AS versao, delivered_at AS valido_desde,
        lead(delivered_at) OVER k AS valido_ate, {_VERSIONED}
 FROM v WINDOW k AS (PARTITION BY batch_year, numero_inscricao ORDER BY delivered_at)"""
+
+_RELEASE_PLACES = ["CO_MUNICIPIO_PROVA", "uf", "regiao", "'*'"]
+
+
+def _release_steps() -> str:
+    steps, left = [], "silver"
+    for i, place in enumerate(_RELEASE_PLACES, 1):
+        steps.append(f"""g{i} AS (SELECT *, count(*) OVER (PARTITION BY batch_year, tipo_escola, faixa_renda, {place}) >= 10
+                 AND {place} IS NOT NULL AS out{i} FROM {left}),
+l{i} AS (SELECT * FROM g{i} WHERE NOT out{i})""")
+        left = f"l{i}"
+    return ",\n".join(steps)
+
+
+# Results at the finest place where at least ten alike candidates are left.
+OPEN_RESULTS = f"{_SILVER_WITH},\n{_release_steps()}\n" + "\nUNION ALL\n".join(
+    f"""SELECT batch_year, tipo_escola, faixa_renda, {i} AS nivel, {'NULL' if i == 4 else place} AS local,
+       nota_ciencias_natureza, nota_ciencias_humanas, nota_linguagens, nota_matematica, nota_redacao FROM g{i} WHERE out{i}"""
+    for i, place in enumerate(_RELEASE_PLACES, 1)
+)
+
+_SUBJECT_ORDER = "['CN', 'CH', 'LC', 'MT', 'REDACAO']"
+_SUBJECT_SCORES = ", ".join(_dbl(f"NU_NOTA_{s}") for s in ("CN", "CH", "LC", "MT", "REDACAO"))
+
+# Distance of each file's scores from the year's other files, at every score of the year.
+FILE_SCORE_DRIFT = f"""WITH raw AS (
+  SELECT DISTINCT ON (wide, source_file, line_no) * FROM
+    (SELECT false AS wide, * FROM exam_raw UNION ALL BY NAME SELECT true AS wide, * FROM exam_raw_wide)),
+p AS (SELECT source_file, CAST(exam_year AS INTEGER) AS batch_year, unnest({_SUBJECT_ORDER}) AS materia, unnest([{_SUBJECT_SCORES}]) AS x
+      FROM raw JOIN exam_deliveries USING (source_file) WHERE exam_year IS NOT NULL),
+files AS (SELECT source_file, batch_year, materia, count(x) AS n, avg(x) AS m FROM p GROUP BY ALL),
+grid AS (SELECT DISTINCT batch_year, x FROM p WHERE x IS NOT NULL),
+c AS (SELECT source_file, materia, x, count(*) AS k FROM p WHERE x IS NOT NULL GROUP BY ALL),
+own AS (SELECT f.source_file, f.batch_year, f.materia, g.x, f.n,
+               sum(coalesce(c.k, 0)) OVER (PARTITION BY f.source_file, f.materia ORDER BY g.x) AS k
+        FROM files f JOIN grid g USING (batch_year) LEFT JOIN c ON c.source_file = f.source_file AND c.materia = f.materia AND c.x = g.x),
+years AS (SELECT batch_year, materia, x, sum(n) AS n, sum(k) AS k FROM own GROUP BY ALL),
+rest AS (SELECT o.source_file, o.materia, o.x, y.n - o.n AS n, y.k - o.k AS k FROM own o JOIN years y USING (batch_year, materia, x)),
+d AS (SELECT o.source_file, o.materia, r.materia AS other, max(abs(o.k * r.n - r.k * o.n)::DOUBLE / (o.n * r.n)) AS d
+      FROM own o JOIN rest r ON r.source_file = o.source_file AND r.x = o.x WHERE o.n > 0 AND r.n > 0 GROUP BY ALL),
+near AS (SELECT DISTINCT ON (source_file, materia) source_file, materia, other FROM d
+         ORDER BY source_file, materia, d, other <> materia, list_position({_SUBJECT_ORDER}, other))
+SELECT f.source_file, f.batch_year, f.materia, f.n AS qtd_notas, f.m AS nota_media, d.d AS distancia, near.other AS materia_mais_proxima
+FROM files f LEFT JOIN d ON d.source_file = f.source_file AND d.materia = f.materia AND d.other = f.materia
+LEFT JOIN near ON near.source_file = f.source_file AND near.materia = f.materia"""

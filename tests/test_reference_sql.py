@@ -75,6 +75,8 @@ CASES = [
     (jobs.candidate_versions, S.CANDIDATE_VERSIONS),
     (jobs.gold_summary, S.SILVER_SUMS),
     (jobs.published_silver, S.SILVER_AS_PUBLISHED),
+    (jobs.open_results, S.OPEN_RESULTS),
+    (jobs.file_score_drift, S.FILE_SCORE_DRIFT),
 ]
 
 
