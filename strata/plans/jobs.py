@@ -51,6 +51,7 @@ from strata.plans.refresh import (
     write_gold,
 )
 from strata.plans.release import release_levels, released, withheld
+from strata.plans.school_estimate import estimate_quality, school_type_estimate
 from strata.plans.silver import (
     income_band,
     income_description,
@@ -642,12 +643,19 @@ def effects_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def open_results(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     """Results for open use, each alike to at least k - 1 others; stored, with counts of withheld candidates beside them."""
-    silver = silver_rows(spark, sf_dir)
+    silver = silver_stored(spark, sf_dir)
     levels = _replaced(spark, "release_levels", release_levels(silver, k))
     _replaced(spark, "release_withheld", withheld(levels))
     return _replaced(spark, "release", released(silver, levels))
 
 
+def school_types_estimated(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Chance of a private school for candidates who did not state theirs; stored, with its quality on held-out ones beside it."""
+    estimates = _replaced(spark, "school_estimate", school_type_estimate(silver_stored(spark, sf_dir)))
+    _replaced(spark, "school_estimate_quality", estimate_quality(estimates))
+    return estimates
+
+
 def file_score_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per delivered file and subject: distance of its scores from the rest of the year, and the nearest subject."""
     src = _raw_input(sf_dir)
