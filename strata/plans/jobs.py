@@ -41,6 +41,7 @@ from strata.plans.drift import score_drift
 from strata.plans.effects import adjusted_gaps
 from strata.plans.publish import SILVER, checked_refresh
 from strata.plans.quality import Thresholds
+from strata.plans.rank_ranges import state_rank_ranges
 from strata.plans.refresh import (
     LayerStore,
     RawInput,
@@ -656,6 +657,11 @@ def school_types_estimated(spark: SparkSession, sf_dir: str) -> DataFrame:
     return estimates
 
 
+def state_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """States by school gap, with the range of gaps and places they take when candidates are drawn anew."""
+    return state_rank_ranges(silver_stored(spark, sf_dir))
+
+
 def file_score_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per delivered file and subject: distance of its scores from the rest of the year, and the nearest subject."""
     src = _raw_input(sf_dir)
