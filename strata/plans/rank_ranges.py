@@ -86,7 +86,7 @@ def state_rank_ranges(silver: DataFrame, resamples: int = 2000, seed: int = 42)
     )
 
     def quantile(column: str, share: float) -> Column:
-        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY {column})")
+        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY {column})").cast(drawn.schema[column].dataType)
 
     ranges = drawn.groupBy(M.STATE).agg(
         *[quantile(c, q).alias(f"{c}_{end}") for c in ("gap", "posicao") for end, q in (("min", 0.025), ("max", 0.975))]

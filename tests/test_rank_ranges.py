@@ -23,7 +23,9 @@ def test_ranges_match_resampled_candidates(spark):
     rows = some_candidates()
     ignored = [("SE", "Nordeste", M.PUBLIC, 1.0, 1.0), ("SP", "Sudeste", M.NOT_STATED, 1.0, 1.0), ("XX", None, M.PRIVATE, 1.0, 1.0)]
     silver = spark.createDataFrame(rows + ignored, TYPES)
-    got = {r[M.STATE]: r for r in state_rank_ranges(silver).collect()}
+    ranges = state_rank_ranges(silver)
+    assert [t for c, t in ranges.dtypes if c.startswith("posicao")] == ["bigint"] * 3
+    got = {r[M.STATE]: r for r in ranges.collect()}
 
     states = sorted({r[0] for r in rows})
     value = {(s, t): np.array([(r[3] + r[4]) / 2 for r in rows if r[0] == s and r[2] == t]) for s in states for t in (M.PRIVATE, M.PUBLIC)}
