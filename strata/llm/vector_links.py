@@ -37,6 +37,11 @@ class CosineRule:
         together = (1 - math.acos(self.cosine) / math.pi) ** bits
         return math.ceil(math.log(1 - self.recall) / math.log(1 - together)), bits
 
+    def most_parting(self, planes: int) -> int:
+        """How many of these hyperplanes part a linked pair at most: six standard deviations above the mean."""
+        share = math.acos(self.cosine) / math.pi
+        return min(planes, math.ceil(planes * share + 6 * math.sqrt(planes * share * (1 - share))))
+
 
 def _unit(vector: np.ndarray) -> np.ndarray:
     """Scaled by the largest component first, so that no square overflows or vanishes."""
@@ -46,30 +51,35 @@ def _unit(vector: np.ndarray) -> np.ndarray:
 
 
 def _hashed(tables: int, bits: int, seed: int) -> Callable:
-    """Vectors with a print of their direction and their bucket in every table; null if they cannot link."""
+    """Vectors with a print of their direction, the sides of all hyperplanes they lie on, and their bucket in every table.
+
+    The last three are null for vectors that cannot link.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, np.ndarray] = {}
         for batch in batches:
-            prints, buckets = [], []
+            prints, signs, buckets = [], [], []
             for vector in batch.column(1):
                 usable = vector.is_valid and len(vector.values) and not vector.values.null_count
                 x = vector.values.to_numpy() if usable else np.zeros(1)
                 if not np.isfinite(x).all() or not x.any():
-                    prints.append(None)
-                    buckets.append(None)
+                    for column in (prints, signs, buckets):
+                        column.append(None)
                     continue
                 x = _unit(x)
                 if len(x) not in planes:
                     planes[len(x)] = np.random.default_rng(seed).standard_normal((len(x), tables * bits))
-                signs = (x @ planes[len(x)] > 0).reshape(tables, bits)
+                sides = x @ planes[len(x)] > 0
                 prints.append(hashlib.blake2b(x.tobytes(), digest_size=16).digest())
-                buckets.append((signs @ (1 << np.arange(bits))).astype(np.int32))
+                signs.append(np.packbits(sides).tobytes())
+                buckets.append(_buckets(sides[None], tables)[0])
             yield pa.record_batch(
                 {
                     "vec_id": batch.column(0),
                     "embedding": batch.column(1),
                     "print": pa.array(prints, type=pa.binary()),
+                    "signs": pa.array(signs, type=pa.binary()),
                     "buckets": pa.array(buckets, type=pa.list_(pa.int32())),
                 }
             )
@@ -77,47 +87,89 @@ def _hashed(tables: int, bits: int, seed: int) -> Callable:
     return run
 
 
-def _compared(cosine: float) -> Callable:
-    """Links within the buckets of one group: their number per vector, and a forest that spans them."""
+def _buckets(sides: np.ndarray, tables: int) -> np.ndarray:
+    """Bucket in every table (columns) of each vector (rows)."""
+    sides = sides.reshape(len(sides), tables, -1)
+    return (sides @ (1 << np.arange(sides.shape[2]))).astype(np.int32)
+
+
+class _Group:
+    """Vectors that share a table and a range of its buckets, sorted by bucket.
 
-    def links(units: np.ndarray, buckets: np.ndarray, part: np.ndarray, table: int, crossed: bool) -> np.ndarray:
-        near = np.zeros((len(units), len(units)), dtype=bool)
-        for at in range(0, len(units), 256):
-            rows = slice(at, at + 256)
-            near[rows] = units[rows] @ units.T >= cosine
-            if crossed:
-                near[rows] &= part[rows, None] != part
-            if near[rows].any():
-                # A pair counts in the first table where it meets, and nowhere else.
-                for earlier in range(table):
-                    near[rows] &= buckets[rows, earlier, None] != buckets[:, earlier]
+    A pair counts in the first table where it meets, and nowhere else. In a
+    group of two parts only pairs across them count.
+    """
+
+    def __init__(self, rows: pa.Table, tables: int, bits: int) -> None:
+        self.table = rows["table"][0].as_py()
+        self.crossed = rows["left"][0].as_py() != rows["right"][0].as_py()
+        self.rows = rows.sort_by([("bucket", "ascending"), ("print", "ascending")])
+        packed = np.frombuffer(b"".join(self.rows["signs"].to_pylist()), dtype=np.uint8)
+        self.sides = np.unpackbits(packed.reshape(len(rows), -1), axis=1, count=tables * bits)
+        self.codes = _buckets(self.sides, tables)
+        self.part = self.rows["part"].to_numpy()
+
+    def buckets(self) -> Iterator[np.ndarray]:
+        """Row numbers of each bucket with two vectors or more."""
+        bucket = self.rows["bucket"].to_numpy()
+        borders = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1], [True])))
+        return (np.arange(a, b) for a, b in zip(borders, borders[1:]) if b - a > 1)
+
+    def pairs(self, rows: np.ndarray, close: Callable[[slice], np.ndarray]) -> np.ndarray:
+        """Which of these rows pair up; close: for a slice of them, whether each is close to each of all."""
+        codes, part = self.codes[rows], self.part[rows]
+        near = np.zeros((len(rows), len(rows)), dtype=bool)
+        for at in range(0, len(rows), 256):
+            some = slice(at, at + 256)
+            near[some] = close(some)
+            if self.crossed:
+                near[some] &= part[some, None] != part
+            if near[some].any():
+                for earlier in range(self.table):
+                    near[some] &= codes[some, earlier, None] != codes[:, earlier]
         np.fill_diagonal(near, False)
         return near
 
-    def run(group: pa.Table) -> pa.Table:
-        table = group["table"][0].as_py()
-        crossed = group["left"][0].as_py() != group["right"][0].as_py()
-        group = group.sort_by([("bucket", "ascending"), ("vec_id", "ascending")]).combine_chunks()
-        ids, bucket, part, weight = (group[c].to_numpy() for c in ("vec_id", "bucket", "part", "weight"))
-        lengths = np.diff(group["embedding"].chunk(0).offsets.to_numpy())
-        flat = group["embedding"].chunk(0).flatten().to_numpy()
-        buckets = group["buckets"].chunk(0).flatten().to_numpy().reshape(len(ids), -1)
-        ends = np.cumsum(lengths)
-        borders = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1], [True])))
+
+_PLACE = ["print", "table", "bucket", "part", "cell", "left", "right"]
+_PLACE_TYPES = "print binary, table int, bucket int, part int, cell int, left int, right int"
+
+
+def _hopeful(tables: int, bits: int, most: int) -> Callable:
+    """Vectors of one group with a partner in their bucket from which at most so many hyperplanes part them."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        group = _Group(rows, tables, bits)
+        found = [np.zeros(0, dtype=np.int64)]
+        for bucket in group.buckets():
+            sides = group.sides[bucket].astype(np.float32) * 2 - 1
+            near = group.pairs(bucket, lambda some: sides[some] @ sides.T >= tables * bits - 2 * most)
+            found.append(bucket[near.any(axis=1)])
+        return group.rows.select(_PLACE).take(pa.array(np.concatenate(found)))
+
+    return run
+
+
+def _compared(tables: int, bits: int, cosine: float) -> Callable:
+    """Links within the buckets of one group: their number per vector, and a forest that spans them."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        group = _Group(rows, tables, bits)
+        ids, weight = group.rows["vec_id"].to_numpy(), group.rows["weight"].to_numpy()
+        vectors = group.rows["embedding"].combine_chunks()
+        lengths = vectors.value_lengths().to_numpy()
         out = []
-        for first, last in zip(borders, borders[1:]):
-            for length in np.unique(lengths[first:last]):
-                rows = first + np.flatnonzero(lengths[first:last] == length)
-                if len(rows) < 2:
-                    continue
-                x = np.stack([flat[ends[r] - length : ends[r]] for r in rows]).astype(np.float64)
+        for bucket in group.buckets():
+            for length in np.unique(lengths[bucket]):
+                alike = bucket[lengths[bucket] == length]
+                x = vectors.take(pa.array(alike)).flatten().to_numpy().reshape(-1, length).astype(np.float64)
                 x /= np.abs(x).max(axis=1, keepdims=True)
                 x /= np.sqrt((x * x).sum(axis=1, keepdims=True))
-                near = links(x, buckets[rows], part[rows], table, crossed)
+                near = group.pairs(alike, lambda some: x[some] @ x.T >= cosine)
                 linked = np.flatnonzero(near.any(axis=1))
                 if len(linked):
-                    near, rows = near[np.ix_(linked, linked)], rows[linked]
-                    out.append((ids[rows], near @ weight[rows], ids[rows][smallest_connected(near)]))
+                    near, alike = near[np.ix_(linked, linked)], alike[linked]
+                    out.append((ids[alike], near @ weight[alike], ids[alike][smallest_connected(near)]))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, dtype=np.int64)] * 3
         return pa.table(dict(zip(("vec_id", "n", "root"), map(pa.array, columns))))
 
@@ -138,40 +190,51 @@ def vector_groups(vectors: DataFrame, rule: CosineRule = CosineRule()) -> DataFr
 
     Random hyperplanes put vectors into buckets, in several tables; only vectors
     of one bucket are compared. Vectors of equal direction are reduced to one
-    that carries their number. A bucket with many vectors is cut into parts, and
-    each pair of parts is a group of its own, so no task holds a whole bucket.
+    that carries their number. To every table goes only a vector's side of each
+    hyperplane, a few dozen bytes. The vectors themselves follow where these
+    sides show a likely partner that no earlier table has. A bucket with many
+    vectors is cut into parts, and each pair of parts is a group of its own, so
+    no task holds a whole bucket.
     """
     element = vectors.schema["embedding"].dataType.elementType.simpleString()
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     tables, bits = rule.shape(rows.count())
-    schema = f"vec_id long, embedding array<{element}>, print binary, buckets array<int>"
+    schema = f"vec_id long, embedding array<{element}>, print binary, signs binary, buckets array<int>"
     hashed = stored(small_batches(rows).mapInArrow(_hashed(tables, bits, rule.seed), schema), "hashed-vectors")
 
-    equal = hashed.where("print is not null and vec_id is not null").select("print", "vec_id").distinct()
+    usable = hashed.where("print is not null and vec_id is not null")
+    equal = usable.select("print", "vec_id").distinct()
     equal = stored(equal.groupBy("print").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("weight")), "equal-vectors")
-    single = hashed.join(equal, ["print", "vec_id"]).dropDuplicates(["print"])
-    spread = single.select(
-        "vec_id", "embedding", "weight", "buckets", F.posexplode("buckets").alias("table", "bucket")
+    # Equal prints mean equal sides, so any row of a print stands for all.
+    spread = usable.select("print", "signs", "buckets").dropDuplicates(["print"]).select(
+        "print", "signs", F.posexplode("buckets").alias("table", "bucket")
     )
     large = (
-        hashed.join(equal, ["print", "vec_id"], "left_semi")
-        .select(F.posexplode("buckets").alias("table", "bucket"))
-        .groupBy("table", "bucket")
+        spread.groupBy("table", "bucket")
         .count()
         .where(F.col("count") > rule.block)
         .select("table", "bucket", F.ceil(F.col("count") / rule.block).cast("int").alias("parts"))
     )
     spread = (
         spread.join(large, ["table", "bucket"], "left")
-        .withColumn("part", F.coalesce(F.expr("pmod(xxhash64(vec_id), parts)").cast("int"), F.lit(0)))
+        .withColumn("part", F.coalesce(F.expr("pmod(xxhash64(print), parts)").cast("int"), F.lit(0)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("parts") - 1, F.lit(0)))))
         .withColumns({"left": F.least("part", "other"), "right": F.greatest("part", "other")})
         # Small neighbouring buckets share a group; a large one stands alone.
         .withColumn("cell", F.when(F.col("parts").isNull(), F.shiftright("bucket", 6)).otherwise(-1 - F.col("bucket")))
         .drop("parts", "other")
     )
-    found = spread.groupBy("table", "cell", "left", "right").applyInArrow(
-        _compared(rule.cosine), "vec_id long, n long, root long"
+    group = ["table", "cell", "left", "right"]
+    hopeful = spread.groupBy(*group).applyInArrow(_hopeful(tables, bits, rule.most_parting(tables * bits)), _PLACE_TYPES)
+    hopeful = stored(hopeful, "likely-links")
+    needed = (
+        usable.drop("buckets")
+        .join(hopeful.select("print").distinct(), "print", "left_semi")
+        .join(equal, ["print", "vec_id"])
+        .dropDuplicates(["print"])
+    )
+    found = hopeful.join(needed, "print").groupBy(*group).applyInArrow(
+        _compared(tables, bits, rule.cosine), "vec_id long, n long, root long"
     )
     found = stored(found, "vector-links")
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n"))
