@@ -21,8 +21,10 @@ from strata.llm.text import text_column
 class SecretRule:
     """pattern: a regex over bytes without look-around or back references.
 
-    least: the last group of a match (the whole match, if it has no group) is
-    at least so long, or else the match is dropped.
+    Of several matches that start at one place the longest counts.
+    least: the group that ends the pattern (the whole match, if none does) is
+    at least so long, or else the match is dropped. That group starts as late
+    as what stands before it allows.
     rest: a regex, of any kind, for what belongs to the secret behind a match.
     """
 
@@ -143,12 +145,16 @@ def _members(items, fold: bool) -> set[int]:
     return set(range(256)) - chars if items[0][0] is ops.NEGATE else chars
 
 
-def compile_rules(patterns: list[bytes]) -> tuple[list[list[int]], list[frozenset[int]]]:
-    """One minimal deterministic automaton that searches for all patterns at once.
+Automaton = tuple[list[list[int]], list[frozenset[int]]]
+
+
+def compile_rules(patterns: list, search: bool = True) -> Automaton:
+    """One minimal deterministic automaton for all patterns at once, given as bytes or parsed.
 
     Returns each state's next state per byte, and the patterns of which a match
-    ends in each state. State 0 is the start; it also means that no match is
-    under way.
+    ends in each state. State 0 is the start. With ``search`` a match may start
+    at any byte, and state 0 also means that none is under way; without, all
+    start at the first byte.
     """
     nfa = _Nfa()
     start = nfa.state()
@@ -156,18 +162,19 @@ def compile_rules(patterns: list[bytes]) -> tuple[list[list[int]], list[frozense
     for rule, pattern in enumerate(patterns):
         first = nfa.state()
         nfa.free[start].append(first)
-        ends[nfa.add(first, parser.parse(pattern))] = rule
+        ends[nfa.add(first, parser.parse(pattern) if isinstance(pattern, bytes) else pattern)] = rule
     groups: dict[tuple, list[int]] = defaultdict(list)
     moves = [move for move in nfa.on if move]
     for byte in range(256):
         groups[tuple(byte in chars for chars, _ in moves)].append(byte)
 
     begin = nfa.closure([start])
+    again = [start] if search else []
     numbers, todo, rows = {begin: 0}, [begin], []
     for states in todo:
         row = []
         for alike in groups.values():
-            ahead = nfa.closure([start, *(nfa.on[s][1] for s in states if nfa.on[s] and alike[0] in nfa.on[s][0])])
+            ahead = nfa.closure([*again, *(nfa.on[s][1] for s in states if nfa.on[s] and alike[0] in nfa.on[s][0])])
             if ahead not in numbers:
                 numbers[ahead] = len(todo)
                 todo.append(ahead)
@@ -196,17 +203,39 @@ def _numbered(values: list) -> list[int]:
     return [numbers.setdefault(v, len(numbers)) for v in values]
 
 
+def _before_group(pattern: bytes) -> list:
+    """What stands before the group that ends the pattern; nothing, if no group does."""
+    parsed = list(parser.parse(pattern))
+    op, value = parsed[-1]
+    return parsed[:-1] if op is ops.SUBPATTERN and value[0] is not None else []
+
+
+def _linked(automaton: Automaton) -> list[list]:
+    """Each state as the list of the states that follow it, with its accepted patterns behind the 256 bytes.
+
+    A state behind the first that nothing leads out of and that accepts nothing is None.
+    """
+    table, marks = automaton
+    ended = {i for i, row in enumerate(table) if i and not marks[i] and set(row) == {i}}
+    states: list[list] = [[] for _ in table]
+    for state, row, mark in zip(states, table, marks):
+        state += [*(None if i in ended else states[i] for i in row), mark]
+    return states
+
+
 class SecretScanner:
-    """Scans bytes with the transition arrays of all rules."""
+    """Scans bytes with the transition arrays of all rules.
+
+    combined: the automaton that searches for all rules at once.
+    single: for each rule, the automaton of its pattern (0) and of what stands
+    before the pattern's last group (1), from a given byte on.
+    """
 
-    def __init__(self, rules: tuple[SecretRule, ...], table: list[list[int]], marks: list[frozenset[int]]) -> None:
+    def __init__(self, rules: tuple[SecretRule, ...], combined: Automaton, single: list[Automaton]) -> None:
         self.rules = rules
-        self.exact = [re.compile(rule.pattern) for rule in rules]
         self.rest = [re.compile(rule.rest or b"") for rule in rules]
-        # Each state is the list of the states that follow it, with its accepted rules behind the 256 bytes.
-        self.states: list[list] = [[] for _ in table]
-        for state, row, mark in zip(self.states, table, marks):
-            state += [*(self.states[i] for i in row), mark]
+        self.states = _linked(combined)
+        self.single = [_linked(automaton)[0] for automaton in single]
 
     def spans(self, data: bytes) -> list[tuple[int, int, str]]:
         """Start, end and kind of all secrets, by start and then in the order of the rules."""
@@ -220,8 +249,8 @@ class SecretScanner:
     def _located(self, data: bytes) -> list[tuple[int, int, str]]:
         """Rules accept somewhere: take each stretch between two visits of the start state.
 
-        No match crosses such a visit, so the accepted rules' exact spans are
-        read off the stretch alone.
+        No match crosses such a visit, so the accepted rules' own automata read
+        their exact spans off the stretch alone.
         """
         start = state = self.states[0]
         found, begin, accepted = [], 0, set()
@@ -234,10 +263,23 @@ class SecretScanner:
         return [(a, b, self.rules[rule].kind) for a, rule, b in sorted(found)]
 
     def _matches(self, rule: int, data: bytes, begin: int, end: int) -> Iterator[tuple[int, int, int]]:
-        for m in self.exact[rule].finditer(data, begin, min(end, len(data))):
-            if len(m[m.re.groups]) >= self.rules[rule].least:
-                rest = self.rest[rule].match(data, m.end())
-                yield m.start(), rule, rest.end() if rest else m.end()
+        """The rule's leftmost matches that start from begin to end and do not overlap."""
+        first, at = self.single[rule], begin
+        while at < min(end, len(data)):
+            state, place, group, stop = first, at, at, None
+            while place < len(data) and (state := state[data[place]]):
+                place += 1
+                if 0 in state[256]:
+                    stop = place
+                if 1 in state[256]:
+                    group = place
+            if stop is None:
+                at += 1
+                continue
+            if stop - group >= self.rules[rule].least:
+                rest = self.rest[rule].match(data, stop)
+                yield at, rule, rest.end() if rest else stop
+            at = stop
 
 
 def code_points_before(data: bytes, places: set[int]) -> dict[int, int]:
@@ -250,8 +292,9 @@ def code_points_before(data: bytes, places: set[int]) -> dict[int, int]:
 
 
 def _scanner(rules: tuple[SecretRule, ...]) -> Callable[[], SecretScanner]:
-    table, marks = compile_rules([rule.pattern for rule in rules])
-    return lambda: SecretScanner(rules, table, marks)
+    combined = compile_rules([rule.pattern for rule in rules])
+    single = [compile_rules([rule.pattern, _before_group(rule.pattern)], search=False) for rule in rules]
+    return lambda: SecretScanner(rules, combined, single)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
