@@ -27,7 +27,7 @@ from strata.plans.fingerprints import YearPrint, file_fingerprints, year_fingerp
 from strata.plans.silver import enrich, raw_complete, raw_status_valid, retention, silver_transform, type_raw
 from strata.plans.summary import gold_tables, summarise
 from strata.session import shared_root
-from strata.sources.layers import read_layer, read_table, write_partitioned, write_table
+from strata.sources.layers import read_layer, read_table, stored_at, write_partitioned, write_table
 from strata.sources.raw import read_raw_years
 
 LOG_SCHEMA = "layer string, batch_year int, fingerprint string, rows long, run_id string, finished_at string"
@@ -94,6 +94,10 @@ class LayerStore:
     def prints(self) -> str:
         return f"{self.base.rstrip('/')}/_file_fingerprints"
 
+    @property
+    def erased(self) -> str:
+        return f"{self.base.rstrip('/')}/_erased_candidates"
+
     @property
     def summary(self) -> str:
         return f"{self.base.rstrip('/')}/summary"
@@ -121,7 +125,7 @@ def _read_log(spark: SparkSession, store: LayerStore) -> list:
     return spark.read.schema(LOG_SCHEMA).parquet(store.log).collect()
 
 
-def _append_log(spark: SparkSession, store: LayerStore, layer: str, years: list[int], run_id: str, prints: dict[int, YearPrint]) -> None:
+def append_log(spark: SparkSession, store: LayerStore, layer: str, years: list[int], run_id: str, prints: dict[int, YearPrint]) -> None:
     """Log the end of a layer's write, or its start if there are no ``prints`` yet. Times are UTC, which no clock change turns back."""
     now = datetime.now(timezone.utc).isoformat()
     ended = {y: (prints[y].whole, prints[y].rows) if prints else ("", 0) for y in years}
@@ -129,6 +133,16 @@ def _append_log(spark: SparkSession, store: LayerStore, layer: str, years: list[
     spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(store.log)
 
 
+def latest_log(spark: SparkSession, store: LayerStore) -> dict:
+    """Latest log entry per layer and batch year. The log holds a few rows per run and year, so the driver reads it."""
+    latest: dict = {}
+    for r in _read_log(spark, store):
+        key = (r["layer"], r[M.BATCH])
+        if key not in latest or r["finished_at"] >= latest[key]["finished_at"]:
+            latest[key] = r
+    return latest
+
+
 def completed_years(spark: SparkSession, store: LayerStore, prints: dict[int, YearPrint]) -> dict[str, set[int]]:
     """Years whose Bronze and Silver were completely written from the current input.
 
@@ -136,13 +150,8 @@ def completed_years(spark: SparkSession, store: LayerStore, prints: dict[int, Ye
     a layer of a year is complete when its latest log entry carries the
     year's current fingerprint (of its lines and of how they were delivered);
     Silver also has to be newer than Bronze.
-    The log holds a few rows per run and year, so it is read on the driver.
     """
-    latest: dict[tuple[str, int], object] = {}
-    for r in _read_log(spark, store):
-        key = (r["layer"], r[M.BATCH])
-        if key not in latest or r["finished_at"] >= latest[key]["finished_at"]:
-            latest[key] = r
+    latest = latest_log(spark, store)
     done: dict[str, set[int]] = {"bronze": set(), "silver": set()}
     for y, fp in {y: year_print.whole for y, year_print in prints.items()}.items():
         b, s = latest.get(("bronze", y)), latest.get(("silver", y))
@@ -153,6 +162,15 @@ def completed_years(spark: SparkSession, store: LayerStore, prints: dict[int, Ye
     return done
 
 
+def without_erased(lines: DataFrame, store: LayerStore) -> DataFrame:
+    """Raw ``lines`` without those of candidates who were erased from the store."""
+    spark = lines.sparkSession
+    if not stored_at(spark, store.erased):
+        return lines
+    erased = broadcast_if_bounded(read_table(spark, store.erased).distinct())
+    return lines.join(erased, lines["NU_INSCRICAO"] == erased["erased_number"], "left_anti")
+
+
 def write_gold(silver: DataFrame, store: LayerStore) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Rebuild and replace the summary of ``silver`` and the three Gold tables; return these as stored.
 
@@ -178,7 +196,8 @@ def layered_refresh(
 ) -> RefreshResult:
     """Land, clean and aggregate the requested exam years, writing every layer.
 
-    * Bronze: the years' raw lines with audit columns, one partition per year.
+    * Bronze: the years' raw lines with audit columns, one partition per year,
+      without those of candidates erased from this store earlier.
     * Silver: built from stored Bronze of those years, one partition per year.
     * Gold: the three tables, from stored Silver of the requested years (or of
       all stored years with ``gold_over_stored``), replacing the old ones.
@@ -202,14 +221,14 @@ def layered_refresh(
     bronze_todo = [y for y in years if y not in done["bronze"]]
     if bronze_todo:
         bronze = bronze_transform(
-            lines.where(F.col(M.BATCH).isin(bronze_todo)),
+            without_erased(lines.where(F.col(M.BATCH).isin(bronze_todo)), store),
             source_tag,
             ingestion_time(),
             fingerprints={y: prints[y].content for y in bronze_todo},
         )
-        _append_log(spark, store, "bronze", bronze_todo, run_id, {})
+        append_log(spark, store, "bronze", bronze_todo, run_id, {})
         written["bronze"] = write_partitioned(bronze, store.bronze, years=bronze_todo)
-        _append_log(spark, store, "bronze", bronze_todo, run_id, prints)
+        append_log(spark, store, "bronze", bronze_todo, run_id, prints)
         redone["bronze"] = bronze_todo
         if after_layer:
             after_layer("bronze", bronze_todo)
@@ -217,9 +236,9 @@ def layered_refresh(
     silver_todo = [y for y in years if y not in done["silver"] or y in bronze_todo]
     if silver_todo:
         silver = silver_transform(read_layer(spark, store.bronze, silver_todo))
-        _append_log(spark, store, "silver", silver_todo, run_id, {})
+        append_log(spark, store, "silver", silver_todo, run_id, {})
         written["silver"] = write_partitioned(silver, store.silver, years=silver_todo)
-        _append_log(spark, store, "silver", silver_todo, run_id, prints)
+        append_log(spark, store, "silver", silver_todo, run_id, prints)
         redone["silver"] = silver_todo
         if after_layer:
             after_layer("silver", silver_todo)
