@@ -4,6 +4,9 @@ Files are picked up oldest first (by modification time, i.e. in delivery
 order), read with a declared all-text schema, and given their batch year from
 the delivery manifest by a stream-static join.
 
+A micro-batch takes as many files as make up ``BYTES_PER_TRIGGER``, so their
+number grows with the delivered data, not with the number of files.
+
 * Bronze appends through the Parquet file sink, whose commit log under the
   checkpoint makes every file land exactly once across stops and restarts.
 * Silver is kept with ``foreachBatch``: each micro-batch is cleaned and
@@ -26,13 +29,19 @@ from strata.sources.raw import attach_batch_year
 # Both layouts in one declared schema; base-layout files leave wide columns NULL.
 STREAM_SCHEMA = M.WIDE_LAYOUT
 ISO_LOCAL = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Delivered data in one micro-batch; a single larger file is taken whole.
+BYTES_PER_TRIGGER = 128 * 1024 * 1024
+
 
+def raw_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Delivered Parquet files as a stream, oldest file first.
 
-def raw_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Delivered Parquet files as a stream, oldest file first."""
+    A micro-batch takes files by their size, or ``files_per_trigger`` of them if given.
+    """
+    bound = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     return (
         spark.readStream.schema(STREAM_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(*bound)
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", "36500d")
         .parquet(landing_dir)
@@ -47,7 +56,7 @@ def bronze_stream(
     bronze_path: str,
     checkpoint: str,
     source: str = M.DEFAULT_SOURCE_TAG,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append every delivered line to Bronze, partitioned by batch year.
@@ -110,7 +119,7 @@ def silver_stream(
     deliveries: DataFrame,
     silver_path: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep Silver up to date as files land: first valid row per year and key.

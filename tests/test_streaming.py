@@ -92,3 +92,16 @@ def test_stateful_silver_stream_equals_batch_silver(spark, scratch):
     batch = silver_transform(lines)
     assert got == sorted((r[M.ID], r.source_file, r.line_no, r[M.BATCH]) for r in batch.collect())
     assert sorted(stored.columns) == sorted(batch.columns)
+
+
+def _micro_batches(query):
+    query.awaitTermination()
+    return sum(p.numInputRows > 0 for p in query.recentProgress)
+
+
+def test_small_files_land_in_one_micro_batch(spark, scratch):
+    landing = f"{scratch}/landing"
+    for name in FILES:
+        _land(spark, landing, name)
+    assert _micro_batches(bronze_stream(spark, landing, _deliveries(spark), f"{scratch}/bronze", f"{scratch}/ckpt")) == 1
+    assert spark.read.parquet(f"{scratch}/bronze").count() == sum(len(v) for v in FILES.values())
