@@ -105,3 +105,12 @@ def test_small_files_land_in_one_micro_batch(spark, scratch):
         _land(spark, landing, name)
     assert _micro_batches(bronze_stream(spark, landing, _deliveries(spark), f"{scratch}/bronze", f"{scratch}/ckpt")) == 1
     assert spark.read.parquet(f"{scratch}/bronze").count() == sum(len(v) for v in FILES.values())
+
+
+def test_first_valid_lines_of_files_in_one_micro_batch(spark, scratch):
+    landing, silver = f"{scratch}/landing", f"{scratch}/silver"
+    for name in FILES:
+        _land(spark, landing, name)
+    assert _micro_batches(stateful_silver_stream(spark, landing, _deliveries(spark), silver, f"{scratch}/ckpt")) == 1
+    kept = {(r[M.ID], r.source_file, r.line_no) for r in spark.read.parquet(silver).collect()}
+    assert kept == {("1", "a.csv", 2), ("2", "b.csv", 3), ("3", "a.csv", 4), ("4", "c.csv", 2), ("5", "z.csv", 3)}
