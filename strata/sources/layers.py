@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,27 @@ from pyspark.sql import types as T
 from strata import model as M
 
 
+#: Exam lines take many times their stored size once a task sorts them, so a task reads at most this much.
+READ_BYTES = 16 * 1024 * 1024
+#: Years for which a task keeps a file open; with more, it sorts its rows by year.
+OPEN_YEARS = 16
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession) -> Iterator[None]:
+    """Writes started in here keep the memory of a task apart from the size of the tables."""
+    split, writers = "spark.sql.files.maxPartitionBytes", "spark.sql.maxConcurrentOutputFileWriters"
+    before = {name: spark.conf.get(name) for name in (split, writers)}
+    session = spark._jsparkSession.sessionState().conf()
+    spark.conf.set(split, str(min(session.filesMaxPartitionBytes(), READ_BYTES)))
+    spark.conf.set(writers, str(max(session.maxConcurrentOutputFileWriters(), OPEN_YEARS)))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -34,12 +56,13 @@ def write_partitioned(
             *[F.sum(F.when(F.col(partition_col) == y, 1).otherwise(0)).alias(str(y)) for y in years],
             F.count(F.lit(1)).alias("__all__"),
         )
-    (
-        observed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    with bounded_tasks(df.sparkSession):
+        (
+            observed.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(path)
+        )
     counts: dict[int, int] = {}
     if obs is not None:
         got = obs.get
@@ -79,8 +102,15 @@ def stored_at(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Replace a whole unpartitioned table (Gold tables are a few dozen rows)."""
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    """Replace a small unpartitioned table, kept in one file (most Gold tables are a few dozen rows)."""
+    with bounded_tasks(df.sparkSession):
+        df.coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def write_rows(df: DataFrame, path: str) -> None:
+    """Replace an unpartitioned table that grows with its input: every task writes its own rows."""
+    with bounded_tasks(df.sparkSession):
+        df.write.mode("overwrite").parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

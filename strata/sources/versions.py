@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import model as M
-from strata.sources.layers import stored_at
+from strata.sources.layers import bounded_tasks, stored_at
 
 PUBLICATIONS_SCHEMA = "version long, layer string, batch_year int, folder string, columns string"
 
@@ -69,7 +69,8 @@ class VersionedStore:
         """
         folder = f"{layer}/{uuid.uuid4().hex}"
         years = sorted({int(year) for year in years})
-        df.where(F.col(M.BATCH).isin(years)).write.partitionBy(M.BATCH).parquet(f"{self.base}/{folder}")
+        with bounded_tasks(self.spark):
+            df.where(F.col(M.BATCH).isin(years)).write.partitionBy(M.BATCH).parquet(f"{self.base}/{folder}")
         columns = df.schema.json()
         stored = self.spark.read.schema(df.schema).parquet(f"{self.base}/{folder}")
         filled = {row[0] for row in stored.select(M.BATCH).distinct().collect()}
