@@ -64,7 +64,7 @@ from strata.plans.silver import (
 )
 from strata.plans.summary import KEYS, gold_tables, in_batches, new_batches, replace_batches, summarise
 from strata.session import new_run_dir
-from strata.sources.layers import read_layer, read_table, scan_parquet_sql, write_partitioned, write_table
+from strata.sources.layers import read_layer, read_table, scan_parquet_sql, write_partitioned, write_rows, write_table
 from strata.sources.raw import attach_batch_year, read_deliveries, read_layout, stack_layouts, stacked_raw
 from strata.sources.synthetic import declared_lines, synthetic_candidates
 from strata.sources.text_lines import load_lines
@@ -440,6 +440,13 @@ def _replaced(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
     return read_table(spark, path)
 
 
+def _replaced_rows(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """Like ``_replaced``, for a table with a row per candidate or place, which no single task should write."""
+    path = LayerStore(new_run_dir(spark, "layers")).gold(name)
+    write_rows(table, path)
+    return read_table(spark, path)
+
+
 def income_scores_stored(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Gold income table, written and read back."""
     return _replaced(spark, M.GOLD_INCOME, income_scores(spark, sf_dir))
@@ -629,7 +636,7 @@ def unlisted_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def city_resources_stored(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gold table of exam cities: candidates' mean beside the census of their schools; written and read back."""
     census = spark.read.parquet(f"{sf_dir.rstrip('/')}/school_census.parquet")
-    return _replaced(spark, M.GOLD_CITY, A.city_resources(silver_rows(spark, sf_dir), census))
+    return _replaced_rows(spark, M.GOLD_CITY, A.city_resources(silver_rows(spark, sf_dir), census))
 
 
 def candidate_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
