@@ -652,9 +652,9 @@ def effects_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
 def open_results(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     """Results for open use, each alike to at least k - 1 others; stored, with counts of withheld candidates beside them."""
     silver = silver_stored(spark, sf_dir)
-    levels = _replaced(spark, "release_levels", release_levels(silver, k))
+    levels = _replaced_rows(spark, "release_levels", release_levels(silver, k))
     _replaced(spark, "release_withheld", withheld(levels))
-    return _replaced(spark, "release", released(silver, levels))
+    return _replaced_rows(spark, "release", released(silver, levels))
 
 
 def school_types_estimated(spark: SparkSession, sf_dir: str) -> DataFrame:
