@@ -659,7 +659,7 @@ def open_results(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
 
 def school_types_estimated(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Chance of a private school for candidates who did not state theirs; stored, with its quality on held-out ones beside it."""
-    estimates = _replaced(spark, "school_estimate", school_type_estimate(silver_stored(spark, sf_dir)))
+    estimates = _replaced_rows(spark, "school_estimate", school_type_estimate(silver_stored(spark, sf_dir)))
     _replaced(spark, "school_estimate_quality", estimate_quality(estimates))
     return estimates
 

@@ -9,7 +9,7 @@ from strata.sources.layers import OPEN_YEARS, READ_BYTES, bounded_tasks, read_la
 SPLIT, WRITERS = "spark.sql.files.maxPartitionBytes", "spark.sql.maxConcurrentOutputFileWriters"
 
 
-@pytest.mark.parametrize("name", ["city_resources_stored", "open_results"])
+@pytest.mark.parametrize("name", ["city_resources_stored", "open_results", "school_types_estimated"])
 def test_every_task_writes_its_own_rows(spark, scratch, monkeypatch, name):
     silver = spark.range(400).selectExpr(
         "2021 AS batch_year", "CAST(id AS string) AS numero_inscricao", "CAST(id % 40 AS string) AS CO_MUNICIPIO_PROVA",
